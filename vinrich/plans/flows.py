@@ -88,7 +88,8 @@ def build_mapping(facts: DataFrame, decoder, mapping_path: str, limit: int | Non
     return LookupRun(log, request_status(log), spark.read.parquet(mapping_path))
 
 
-def _empty_mapping(spark: SparkSession) -> DataFrame:
+def empty_mapping(spark: SparkSession) -> DataFrame:
+    """A mapping with no rows, for labeling before any lookup has answered."""
     return spark.createDataFrame([], ", ".join(f"{c} string" for c in MAPPING_COLUMNS))
 
 
@@ -96,7 +97,7 @@ def current_mapping(spark: SparkSession, mapping_path: str) -> DataFrame:
     """The mapping stored at ``mapping_path``, or an empty one when none was stored."""
     if fs.is_complete_dataset(spark, mapping_path):
         return spark.read.parquet(mapping_path)
-    return _empty_mapping(spark)
+    return empty_mapping(spark)
 
 
 def sample_map_label(cleaned_rows: DataFrame, decoder, mapping_path: str,
@@ -144,12 +145,12 @@ def incremental_mapping_upsert(facts: DataFrame, store: MappingStore, decoder,
     spark = facts.sparkSession
     stored = store.current()
     if stored is None:
-        stored = initial if initial is not None else _empty_mapping(spark)
+        stored = initial if initial is not None else empty_mapping(spark)
     stored = reduce_mapping(stored)
     missing = key_ops.valid_patterns(facts).join(stored.select("vin_pattern"), "vin_pattern", "left_anti")
     staging = new_folder(spark, "upsert-answers")
     run = build_mapping(facts, decoder, staging, keys=missing)
-    answers = run.mapping if run.mapping is not None else _empty_mapping(spark)
+    answers = run.mapping if run.mapping is not None else empty_mapping(spark)
     merged = stored.unionByName(answers.join(stored.select("vin_pattern"), "vin_pattern", "left_anti"))
     return store.write(merged)
 

@@ -31,13 +31,13 @@ class MappingStore:
     def _path(self, version: int) -> str:
         return f"{self.root}/version={version:06d}"
 
-    def current_path(self) -> str | None:
-        v = self.versions()
+    def current_path(self, max_version: int | None = None) -> str | None:
+        v = [x for x in self.versions() if max_version is None or x <= max_version]
         return self._path(v[-1]) if v else None
 
-    def current(self) -> DataFrame | None:
-        """The newest committed mapping, or None when nothing was stored yet."""
-        path = self.current_path()
+    def current(self, max_version: int | None = None) -> DataFrame | None:
+        """The newest committed mapping (up to ``max_version``), or None when none is stored."""
+        path = self.current_path(max_version)
         return self.spark.read.parquet(path) if path else None
 
     def write(self, mapping: DataFrame, version: int | None = None) -> DataFrame:
