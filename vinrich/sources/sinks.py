@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
 from vinrich.defaults import EXPORT_FILES, MAX_CLEANED_FILES
@@ -12,6 +14,11 @@ class OverwriteOwnInputError(ValueError):
     """Raised when a write would replace a folder that the written plan still reads."""
 
 
+def _norm(uri: str) -> str:
+    """One spelling for local URIs (``file:///x`` and ``file:/x`` name the same file)."""
+    return re.sub(r"^file:/+", "file:/", uri).rstrip("/") + "/"
+
+
 def guard_target(df: DataFrame, path: str) -> None:
     """Refuse ``path`` when it holds any file the plan of ``df`` reads.
 
@@ -19,9 +26,9 @@ def guard_target(df: DataFrame, path: str) -> None:
     own input and then fail.
     """
     spark = df.sparkSession
-    target = fs.qualified(spark, path).rstrip("/") + "/"
+    target = _norm(fs.qualified(spark, path))
     for f in df.inputFiles():
-        if (f.rstrip("/") + "/").startswith(target) or f == target.rstrip("/"):
+        if _norm(f).startswith(target):
             raise OverwriteOwnInputError(f"{path} holds input file {f}")
 
 
