@@ -30,3 +30,12 @@ CASES = [
 def test_matches_duckdb(spark, request, which, fn, sql):
     folder = request.getfixturevalue(which)
     assert_same(fn(spark, folder), duck(folder), sql)
+
+
+def test_label_split_path_matches_duckdb(spark, sf001):
+    from vinrich.operators.cleaning import cleaned
+    from vinrich.operators.labeling import label
+    from vinrich.sources.tables import engine_mapping, inspections
+
+    df = label(cleaned(inspections(spark, sf001)), engine_mapping(spark, sf001), max_broadcast_rows=10)
+    assert_same(df, duck(sf001), lq.LABEL_LEFT_JOIN_SQL)

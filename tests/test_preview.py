@@ -52,3 +52,16 @@ def test_profile_sorts_names_by_code_point(spark):
     df = spark.createDataFrame([(1, 2, 3)], "b int, A int, a int")
     r = dataset_profile(df).collect()[0]
     assert (r.n_rows, r.n_columns, r.column_names) == (1, 3, ["A", "a", "b"])
+
+
+def test_label_without_broadcast_splits_hot_keys_and_keeps_rows(spark):
+    hot = [(f"{i:012d}", "HOTKEY00X1" if i % 3 else None) for i in range(300)]
+    cold = [(f"c{i:011d}", f"C{i:07d}0X1") for i in range(60)]
+    facts = spark.createDataFrame(hot + cold + [("dup", "C00000010X1")], "record_number string, vin string")
+    rows = [("HOTKEY00X", "1", "4", "9", "G")] + [(f"C{i:07d}X", "2", "", "9", "D") for i in range(0, 60, 2)]
+    rows.append(("C0000000X", "3", "6", "9", "D"))
+    mapping = spark.createDataFrame(rows, SCHEMA)
+    split = label(facts, mapping, max_broadcast_rows=5)
+    plain = label(facts, mapping)
+    assert sorted(map(repr, split.collect())) == sorted(map(repr, plain.collect()))
+    assert split.count() == 362

@@ -35,18 +35,44 @@ def reduce_mapping(mapping: DataFrame) -> DataFrame:
     return mapping.groupBy("vin_pattern").agg(best).select("vin_pattern", *[F.col("best")[a].alias(a) for a in ATTRIBUTES])
 
 
-def label(df: DataFrame, mapping: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+HOT_KEY_SHARE = 0.01  # keys holding at least this share of the lines are joined by broadcast
+
+
+def hot_keys(keyed: DataFrame, share: float = HOT_KEY_SHARE) -> DataFrame:
+    """Keys holding at least ``share`` of the rows: at most 1/share of them, by construction."""
+    counts = keyed.where(F.col("vin_pattern").isNotNull()).groupBy("vin_pattern").agg(F.count(F.lit(1)).alias("n"))
+    total = keyed.select(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("n") >= total * share).select("vin_pattern")
+
+
+def label(df: DataFrame, mapping: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+          hot_share: float = HOT_KEY_SHARE) -> DataFrame:
     """Left-join the mapping on each row's lookup key.
 
     Output columns: ``vin_pattern``, the input columns, then the four attributes. Attribute or
     key columns already present (a labeled table being relabeled) are replaced, never
     duplicated. Every mapping row with an equal key yields a row, so a key stored twice doubles
     its rows; reduce the mapping first to prevent that. Null keys never match.
+
+    A mapping of at most ``max_broadcast_rows`` rows is broadcast: no shuffle of the lines at
+    all. A larger one is joined in three parts so that no key can overload one task: rows with a
+    null key skip the join, rows of hot keys (at least ``hot_share`` of the lines, so at most
+    1/hot_share keys) join a broadcast slice of the mapping, and only the remaining rows are
+    shuffled against the mapping.
     """
     base = df.drop(*[c for c in df.columns if c in MAPPING_COLUMNS and c != vin_column(df)])
     keyed = base.select(vin_pattern(vin_column(base)).alias("vin_pattern"), *base.columns)
-    dim = sized_broadcast(mapping.select(*MAPPING_COLUMNS), max_broadcast_rows)
-    return keyed.join(dim, "vin_pattern", "left")
+    dim = mapping.select(*MAPPING_COLUMNS)
+    if has_at_most(dim, max_broadcast_rows):
+        return keyed.join(F.broadcast(dim), "vin_pattern", "left")
+    attrs = [c for c in MAPPING_COLUMNS if c != "vin_pattern"]
+    hot = F.broadcast(hot_keys(keyed, hot_share))
+    hot_dim = sized_broadcast(dim.join(hot, "vin_pattern", "left_semi"), max_broadcast_rows)
+    no_key = keyed.where(F.col("vin_pattern").isNull()).select("*", *[F.lit(None).cast("string").alias(a) for a in attrs])
+    with_key = keyed.where(F.col("vin_pattern").isNotNull())
+    hot_rows = with_key.join(hot, "vin_pattern", "left_semi").join(hot_dim, "vin_pattern", "left")
+    cold_rows = with_key.join(hot, "vin_pattern", "left_anti").join(dim, "vin_pattern", "left")
+    return no_key.unionByName(hot_rows).unionByName(cold_rows)
 
 
 def matched(labeled: DataFrame) -> DataFrame:
