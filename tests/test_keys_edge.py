@@ -83,3 +83,22 @@ def test_global_row_number_matches_sorted_order(spark):
     ranked = global_row_number(df, [F.col("k"), F.col("v")], "pos", partitions=5).collect()
     expected = sorted((r.k, r.v) for r in ranked)
     assert [(r.k, r.v) for r in sorted(ranked, key=lambda r: r.pos)] == expected
+
+
+def test_model_year_code_cycle(spark):
+    from vinrich.operators.profiling import model_year_mismatches
+
+    rows = [
+        ("1", "5HU9W1FK3B2708236", "2011"),  # B stands for 1981, 2011, 2041: agrees
+        ("2", "5HU9W1FK3B2708236", "2041"),
+        ("3", "5HU9W1FK3B2708236", "2012"),  # disagrees, nearest B year 2011
+        ("4", "5hu9w1fk3b2708236", "2013"),  # lower case code still read
+        ("5", "5HU9W1FK370000000", "2007"),  # 7 stands for 2007
+        ("6", "5HU9W1FK3I0000000", "2010"),  # I is never a year code
+        ("7", "5HU9W1FK3B2708236", ""),  # no model year
+        ("8", "SHORT", "2011"),
+        ("9", None, "2011"),
+    ]
+    df = spark.createDataFrame(rows, "record_number string, vin string, model_year string")
+    got = {r.record_number: (r.year_code, r.vin_year) for r in model_year_mismatches(df).collect()}
+    assert got == {"3": ("B", 2011), "4": ("B", 2011)}

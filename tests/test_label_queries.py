@@ -22,6 +22,8 @@ CASES = [
     (pq.mapping_duplicates, pq.MAPPING_DUPLICATES_SQL),
     (pq.reduced_mapping, pq.DEDUPE_MAPPING_SQL),
     (pq.catalog_drift, pq.CATALOG_DRIFT_SQL),
+    (pq.model_year_mismatch, pq.MODEL_YEAR_MISMATCH_SQL),
+    (pq.match_rate_by_make, pq.MATCH_RATE_BY_MAKE_SQL),
 ]
 
 

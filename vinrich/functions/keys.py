@@ -50,3 +50,17 @@ def keyed_bucket(key: Column | str, seed: int, modulus: int = 10000) -> Column:
     """Layout-independent bucket of a row key: first 8 hex digits of md5(seed:key) mod modulus."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), _col(key)))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % modulus
+
+
+# Model-year codes at VIN position 10, in order: the code at index i stands for 1980 + i and
+# repeats every 30 years (A = 1980 and 2010, Y = 2000 and 2030, 1 = 2001 and 2031).
+YEAR_CODES = "ABCDEFGHJKLMNPRSTVWXY123456789"
+YEAR_CYCLE = 30
+FIRST_CODE_YEAR = 1980
+
+
+def year_code_offset(vin: Column | str) -> Column:
+    """Position of the VIN's year character in the code cycle (0-29), null when not a year code."""
+    ch = F.upper(F.substring(_col(vin), 10, 1))
+    pos = F.instr(F.lit(YEAR_CODES), ch)
+    return F.when((F.length(ch) == 1) & (pos > 0), pos - 1)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vinrich.defaults import ATTRIBUTES, PREVIEW_ROWS
-from vinrich.functions.keys import is_valid_key, vin_pattern
+from vinrich.functions.keys import FIRST_CODE_YEAR, YEAR_CYCLE, is_valid_key, vin_pattern, year_code_offset
 from vinrich.functions.time import utc_month
 from vinrich.operators.keys import vin_column
 from vinrich.operators.labeling import matched, sized_broadcast
@@ -188,3 +188,44 @@ def split_bad_vins(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     bad = tagged.where(F.col("reason").isNotNull())
     good = tagged.where(F.col("reason").isNull()).drop("reason")
     return bad, good
+
+
+def model_year_mismatches(raw: DataFrame) -> DataFrame:
+    """Lines whose four-digit model year is not a year the VIN's year character can stand for.
+
+    The year character (position 10) repeats every 30 years, so a model year agrees when it is
+    congruent to the code's base year modulo 30. Lines without a four-digit model year or a valid
+    year character are not judged. ``vin_year`` is the year of the code nearest the model year.
+    """
+    v = F.col(vin_column(raw))
+    offset = year_code_offset(v)
+    year = F.col("model_year").cast("int")
+    judged = raw.where(F.col("model_year").rlike(r"^\d{4}$") & offset.isNotNull())
+    base = F.lit(FIRST_CODE_YEAR) + offset
+    nearest = base + F.round((year - base) / YEAR_CYCLE).cast("int") * YEAR_CYCLE
+    return judged.where(F.pmod(year - base, F.lit(YEAR_CYCLE)) != 0).select(
+        "record_number",
+        v.alias("vin"),
+        "model_year",
+        F.upper(F.substring(v, 10, 1)).alias("year_code"),
+        nearest.cast("int").alias("vin_year"),
+    )
+
+
+def match_rate_by_make(raw: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Per vehicle make (trimmed, upper-cased; null stays null): lines, matched lines and rate.
+
+    Lines are reduced to (make, key) counts before the join with the mapping's keys.
+    """
+    make = F.upper(F.trim(F.col("vehicle_make")))
+    per_key = _keyed(raw).groupBy(make.alias("vehicle_make"), "vin_pattern").agg(F.count(F.lit(1)).alias("n"))
+    known = sized_broadcast(mapping.select("vin_pattern").distinct().withColumn("known", F.lit(True)))
+    flagged = per_key.join(known, "vin_pattern", "left")
+    return (
+        flagged.groupBy("vehicle_make")
+        .agg(
+            F.sum("n").cast("bigint").alias("n_rows"),
+            F.sum(F.when(F.col("known"), F.col("n")).otherwise(0)).cast("bigint").alias("n_matched"),
+        )
+        .withColumn("match_rate", F.col("n_matched") / F.col("n_rows"))
+    )

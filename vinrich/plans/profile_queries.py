@@ -118,3 +118,30 @@ SELECT coalesce(s.vin_pattern, c.vin_pattern) AS vin_pattern,
        ELSE CAST([] AS VARCHAR[]) END AS changed_fields
 FROM s FULL OUTER JOIN c ON s.vin_pattern = c.vin_pattern
 """
+
+
+def model_year_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines whose model year disagrees with the year encoded at VIN position 10."""
+    return profiling.model_year_mismatches(inspections(spark, folder))
+
+
+MODEL_YEAR_MISMATCH_SQL = """
+SELECT record_number, vin, model_year, upper(substr(vin, 10, 1)) AS year_code,
+       CAST(1979 + pos + round((CAST(model_year AS INTEGER) - 1979 - pos) / 30) * 30 AS INTEGER) AS vin_year
+FROM (SELECT *, instr('ABCDEFGHJKLMNPRSTVWXY123456789', upper(substr(vin, 10, 1))) AS pos FROM inspection_raw) t
+WHERE regexp_full_match(model_year, '\\d{4}') AND length(upper(substr(vin, 10, 1))) = 1 AND pos > 0
+  AND (CAST(model_year AS INTEGER) - 1979 - pos) % 30 <> 0
+"""
+
+
+def match_rate_by_make(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vehicle make, the share of lines the stored mapping covers."""
+    return profiling.match_rate_by_make(inspections(spark, folder), engine_mapping(spark, folder))
+
+
+MATCH_RATE_BY_MAKE_SQL = f"""
+SELECT upper(trim(vehicle_make)) AS vehicle_make, count(*) AS n_rows,
+       count(*) FILTER (WHERE {KEY_SQL} IN (SELECT vin_pattern FROM engine_mapping)) AS n_matched,
+       count(*) FILTER (WHERE {KEY_SQL} IN (SELECT vin_pattern FROM engine_mapping)) / count(*) AS match_rate
+FROM inspection_raw GROUP BY 1
+"""
