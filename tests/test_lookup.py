@@ -56,7 +56,7 @@ def _facts(spark):
 
 def test_http_decoder_with_stub_builds_mapping(spark):
     decoder = HttpDecoder(transport=make_transport(), concurrency=2)
-    run = build_mapping(_facts(spark), decoder, new_folder(spark, "m"), size=2)
+    run = build_mapping(_facts(spark), decoder, new_folder(spark, "m"), size=2, buckets=1)
     got = {r.vin_pattern: (r.displacement_l, r.cylinders, r.horsepower, r.fuel_type) for r in run.mapping.collect()}
     expected = {k: tuple("" if x is None else x for x in v) for k, v in CATALOG.items()}
     assert got == expected
@@ -66,6 +66,14 @@ def test_http_decoder_with_stub_builds_mapping(spark):
     assert sorted(sent) == sorted(set(sent)) and len(sent) == 4
 
 
+def test_default_buckets_send_each_key_once(spark):
+    run = build_mapping(_facts(spark), HttpDecoder(transport=make_transport()), new_folder(spark, "m"), size=2)
+    sent = [t for r in run.log.collect() for t in r.payload.split(";")]
+    assert sorted(sent) == sorted(set(sent)) and len(sent) == 4
+    assert all(len(r.payload.split(";")) <= 2 for r in run.log.collect())
+    assert run.mapping.count() == len(CATALOG)
+
+
 def test_failed_batches_are_skipped_and_others_kept(spark):
     keys = key_ops.valid_patterns(_facts(spark))
     batches = key_ops.batch_payloads(keys, 1)

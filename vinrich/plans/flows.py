@@ -47,6 +47,8 @@ class LookupRun:
 
 @dataclass
 class Conversion:
+    """The stored cleaned table and its storage footprint."""
+
     table: DataFrame
     footprint: DataFrame
 
@@ -68,18 +70,23 @@ def lookup_keys(facts: DataFrame, limit: int | None = None) -> DataFrame:
 
 
 def build_mapping(facts: DataFrame, decoder, mapping_path: str, limit: int | None = None,
-                  size: int = BATCH_SIZE, buckets: int = 1, max_attempts: int = 1,
+                  size: int = BATCH_SIZE, buckets: int | None = None, max_attempts: int = 1,
                   model_year: str = MODEL_YEAR, keys: DataFrame | None = None) -> LookupRun:
     """Look up every distinct valid key of ``facts`` (or ``keys``) and store the mapping.
 
     Keys are batched ``size`` at a time and sent once per attempt; the request log is written to
-    a fresh folder and every later result derives from it. The mapping keeps one row per key
+    a fresh folder and every later result derives from it. ``buckets`` defaults to one ordered
+    bucket for a capped run and to the shuffle width otherwise, which numbers keys per hash
+    bucket instead of across the whole key set (at most one short batch per bucket). The mapping keeps one row per key
     (the greatest attribute tuple) and replaces ``mapping_path``; when no batch returned an item,
     nothing is written and the old mapping stays.
     """
     spark = facts.sparkSession
     wanted = keys if keys is not None else lookup_keys(facts, limit)
-    batches = key_ops.batch_payloads(wanted, size, buckets, model_year)
+    bound = limit if keys is None and limit and limit <= 100_000 else None
+    if buckets is None:
+        buckets = 1 if bound else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    batches = key_ops.batch_payloads(wanted, size, buckets, model_year, at_most=bound)
     log = run_lookup(batches, decoder, new_folder(spark, "lookup-log"), max_attempts)
     mapping = mapping_from_log(log)
     if mapping.isEmpty():

@@ -93,7 +93,7 @@ BATCH_PAYLOADS_SQL = _payload_sql(VALID_KEYS_SQL)
 def capped_lookup_batches(spark: SparkSession, folder: str, limit: int | None = LOOKUP_CAP) -> DataFrame:
     """Request payloads of a capped lookup run: the capped keys, batched in key order."""
     capped = cap_patterns(spark, folder, limit)
-    return key_ops.batch_payloads(capped).select("batch_id", "n_keys", "payload")
+    return key_ops.batch_payloads(capped, at_most=limit or None).select("batch_id", "n_keys", "payload")
 
 
 CAPPED_LOOKUP_BATCHES_SQL = _payload_sql(f"SELECT vin_pattern FROM ({CAP_PATTERNS_SQL}) c")
