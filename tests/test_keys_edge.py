@@ -102,3 +102,11 @@ def test_model_year_code_cycle(spark):
     df = spark.createDataFrame(rows, "record_number string, vin string, model_year string")
     got = {r.record_number: (r.year_code, r.vin_year) for r in model_year_mismatches(df).collect()}
     assert got == {"3": ("B", 2011), "4": ("B", 2011)}
+
+
+def test_key_uses_simple_case_mapping(spark):
+    # Made-up VINs with letters whose full upper case has two characters.
+    rows = [("ßbcdefgh1j",), ("ﬁbcdefgh1j",), ("ᾀbcdefgh1j",), ("ıbcdefgh1ο",)]
+    got = [r.k for r in spark.createDataFrame(rows, "vin string").select(vin_pattern("vin").alias("k")).collect()]
+    assert got == ["ßBCDEFGHJ", "ﬁBCDEFGHJ", "ᾈBCDEFGHJ", "IBCDEFGHΟ"]
+    assert all(len(k) == 9 for k in got)

@@ -20,10 +20,37 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _expanding_characters() -> tuple[str, str, str]:
+    """Characters whose full upper-case mapping has several characters (e.g. 'ß' -> 'SS').
+
+    Returns (characters, one private-use placeholder per character, simple upper case of each).
+    The simple mapping of such a character is its single-character title case when there is
+    one (iota-subscript Greek letters) and the character itself otherwise.
+    """
+    chars = [chr(c) for c in range(0x10000) if not 0xD800 <= c <= 0xDFFF and len(chr(c).upper()) > 1]
+    placeholders = [chr(0xE000 + i) for i in range(len(chars))]
+    simple = [c.title() if len(c.title()) == 1 else c for c in chars]
+    return "".join(chars), "".join(placeholders), "".join(simple)
+
+
+_EXPANDING, _PLACEHOLDERS, _SIMPLE = _expanding_characters()
+
+
+def simple_upper(text: Column | str) -> Column:
+    """Upper case by Unicode simple case mapping: one character in, one character out.
+
+    Spark's ``upper`` applies full case mapping, which can lengthen a string. The few characters
+    it would expand are swapped for placeholders first and replaced by their simple upper case
+    afterwards, all with built-in ``translate``.
+    """
+    protected = F.translate(_col(text), _EXPANDING, _PLACEHOLDERS)
+    return F.translate(F.upper(protected), _PLACEHOLDERS, _SIMPLE)
+
+
 def vin_pattern(vin: Column | str) -> Column:
     """Lookup key of a VIN: upper(chars 1-8 || char 10), counted in characters."""
     v = _col(vin)
-    return F.upper(F.concat(F.substring(v, 1, 8), F.substring(v, 10, 1)))
+    return simple_upper(F.concat(F.substring(v, 1, 8), F.substring(v, 10, 1)))
 
 
 def is_valid_key(key: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vinrich.defaults import ATTRIBUTES, PREVIEW_ROWS
-from vinrich.functions.keys import FIRST_CODE_YEAR, YEAR_CYCLE, is_valid_key, vin_pattern, year_code_offset
+from vinrich.functions.keys import FIRST_CODE_YEAR, YEAR_CYCLE, is_valid_key, simple_upper, vin_pattern, year_code_offset
 from vinrich.functions.time import utc_month
 from vinrich.operators.keys import vin_column
 from vinrich.operators.labeling import matched, sized_broadcast
@@ -70,7 +70,7 @@ def unmatched_patterns(raw: DataFrame, mapping: DataFrame) -> DataFrame:
 def matched_by_fuel_type(raw: DataFrame, reduced_mapping: DataFrame) -> DataFrame:
     """Rows and distinct upper-cased VINs per fuel type of the (one-row-per-key) mapping."""
     v = vin_column(raw)
-    facts = raw.select(vin_pattern(v).alias("vin_pattern"), F.upper(F.col(v)).alias("vehicle"))
+    facts = raw.select(vin_pattern(v).alias("vin_pattern"), simple_upper(F.col(v)).alias("vehicle"))
     fuel = sized_broadcast(reduced_mapping.select("vin_pattern", "fuel_type"))
     return (
         facts.join(fuel, "vin_pattern", "left")
@@ -144,7 +144,7 @@ def vehicles_per_pattern(raw: DataFrame) -> DataFrame:
         .groupBy("vin_pattern")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
-            F.countDistinct(F.upper(F.col(v))).alias("n_vehicles"),
+            F.countDistinct(simple_upper(F.col(v))).alias("n_vehicles"),
             F.countDistinct("record_number").alias("n_records"),
         )
     )
