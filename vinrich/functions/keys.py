@@ -41,10 +41,13 @@ def simple_upper(text: Column | str) -> Column:
 
     Spark's ``upper`` applies full case mapping, which can lengthen a string. The few characters
     it would expand are swapped for placeholders first and replaced by their simple upper case
-    afterwards, all with built-in ``translate``.
+    afterwards, all with built-in ``translate``. ASCII text (as many bytes as characters), where
+    both mappings agree, takes plain ``upper``.
     """
-    protected = F.translate(_col(text), _EXPANDING, _PLACEHOLDERS)
-    return F.translate(F.upper(protected), _PLACEHOLDERS, _SIMPLE)
+    t = _col(text)
+    protected = F.translate(t, _EXPANDING, _PLACEHOLDERS)
+    careful = F.translate(F.upper(protected), _PLACEHOLDERS, _SIMPLE)
+    return F.when(F.octet_length(t) == F.length(t), F.upper(t)).otherwise(careful)
 
 
 def vin_pattern(vin: Column | str) -> Column:
