@@ -58,13 +58,16 @@ def label(df: DataFrame, mapping: DataFrame, max_broadcast_rows: int = BROADCAST
     all. A larger one is joined in three parts so that no key can overload one task: rows with a
     null key skip the join, rows of hot keys (at least ``hot_share`` of the lines, so at most
     1/hot_share keys) join a broadcast slice of the mapping, and only the remaining rows are
-    shuffled against the mapping.
+    shuffled against the mapping. A streaming input is joined to a large mapping as a plain
+    stream-static join, since hot keys cannot be counted ahead of a stream.
     """
     base = df.drop(*[c for c in df.columns if c in MAPPING_COLUMNS and c != vin_column(df)])
     keyed = base.select(vin_pattern(vin_column(base)).alias("vin_pattern"), *base.columns)
     dim = mapping.select(*MAPPING_COLUMNS)
     if has_at_most(dim, max_broadcast_rows):
         return keyed.join(F.broadcast(dim), "vin_pattern", "left")
+    if keyed.isStreaming:
+        return keyed.join(dim, "vin_pattern", "left")
     attrs = [c for c in MAPPING_COLUMNS if c != "vin_pattern"]
     hot = F.broadcast(hot_keys(keyed, hot_share))
     hot_dim = sized_broadcast(dim.join(hot, "vin_pattern", "left_semi"), max_broadcast_rows)
