@@ -15,6 +15,7 @@ CASES = [
     (lq.matched_by_fuel_type, lq.MATCHED_BY_FUEL_TYPE_SQL),
     (lq.blank_attribute_rates, lq.BLANK_ATTRIBUTE_RATES_SQL),
     (lq.match_rate_by_month, lq.MATCH_RATE_BY_MONTH_SQL),
+    (lq.fail_rate_by_engine, lq.FAIL_RATE_BY_ENGINE_SQL),
     (pq.top_patterns, pq.TOP_PATTERNS_SQL),
     (pq.vehicles_per_pattern, pq.VEHICLES_PER_PATTERN_SQL),
     (pq.vin_quality_report, pq.VIN_QUALITY_REPORT_SQL),

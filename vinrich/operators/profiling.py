@@ -229,3 +229,28 @@ def match_rate_by_make(raw: DataFrame, mapping: DataFrame) -> DataFrame:
         )
         .withColumn("match_rate", F.col("n_matched") / F.col("n_rows"))
     )
+
+
+def results_by_engine(raw: DataFrame, reduced_mapping: DataFrame) -> DataFrame:
+    """Inspection outcomes per engine type (fuel type, cylinders) of the matched lines.
+
+    Lines are first counted per (key, result) on the executors; only those counts meet the
+    one-row-per-key mapping. ``fail_rate`` is failed over all matched lines of the group.
+    """
+    per_key = _keyed(raw).groupBy("vin_pattern", "inspection_result").agg(F.count(F.lit(1)).alias("n"))
+    engines = sized_broadcast(reduced_mapping.select("vin_pattern", "fuel_type", "cylinders"))
+
+    def n(result):
+        return F.sum(F.when(F.col("inspection_result") == result, F.col("n")).otherwise(0)).cast("bigint")
+
+    return (
+        per_key.join(engines, "vin_pattern")
+        .groupBy("fuel_type", "cylinders")
+        .agg(
+            F.sum("n").cast("bigint").alias("n_rows"),
+            n("PASS").alias("n_pass"),
+            n("FAIL").alias("n_fail"),
+            n("ABORT").alias("n_abort"),
+        )
+        .withColumn("fail_rate", F.col("n_fail") / F.col("n_rows"))
+    )

@@ -158,3 +158,20 @@ SELECT CAST(date_trunc('month', timezone('UTC', landed_at)) AS DATE) AS month, c
        count(*) FILTER (WHERE {KEY_SQL} IN (SELECT vin_pattern FROM engine_mapping)) / count(*) AS match_rate
 FROM inspection_raw GROUP BY 1
 """
+
+
+def fail_rate_by_engine(spark: SparkSession, folder: str) -> DataFrame:
+    """Pass, fail and abort counts of matched inspections per fuel type and cylinder count."""
+    mapping = labeling.reduce_mapping(engine_mapping(spark, folder))
+    return profiling.results_by_engine(inspections(spark, folder), mapping)
+
+
+FAIL_RATE_BY_ENGINE_SQL = f"""
+SELECT m.fuel_type, m.cylinders, count(*) AS n_rows,
+       count(*) FILTER (WHERE i.inspection_result = 'PASS') AS n_pass,
+       count(*) FILTER (WHERE i.inspection_result = 'FAIL') AS n_fail,
+       count(*) FILTER (WHERE i.inspection_result = 'ABORT') AS n_abort,
+       count(*) FILTER (WHERE i.inspection_result = 'FAIL') / count(*) AS fail_rate
+FROM inspection_raw i JOIN ({REDUCED_MAPPING_SQL}) m ON m.vin_pattern = {KEY_SQL.replace('vin', 'i.vin')}
+GROUP BY 1, 2
+"""
