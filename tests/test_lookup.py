@@ -114,3 +114,13 @@ def test_catalog_decoder_matches_http_stub(spark):
     b = build_mapping(_facts(spark), HttpDecoder(transport=make_transport()), new_folder(spark, "b")).mapping
     assert sorted(a.collect()) == sorted(b.collect())
     assert a.where(F.col("cylinders").isNull()).count() == 0
+
+
+def test_default_transport_records_unreachable_service(spark):
+    # Port 9 on the loopback has no listener: every request is refused at once.
+    decoder = HttpDecoder(url="http://127.0.0.1:9/decode", timeout=2)
+    run = build_mapping(_facts(spark), decoder, new_folder(spark, "m"), buckets=1)
+    assert run.mapping is None
+    status = run.status.collect()
+    assert status and all(r.status == "failed" and r.error == "http" for r in status)
+    assert all(r.http_status == 599 and "URLError" in r.body for r in run.log.collect())

@@ -42,8 +42,8 @@ def _request_id(run_id: str):
 class HttpDecoder:
     """Posts payloads as form data (``format=json``, ``data=<payload>``) from the executors.
 
-    ``transport`` replaces the HTTP call (it must be picklable); by default ``requests`` posts
-    to ``url`` with ``timeout`` seconds. A timeout is recorded with a null status, any other
+    ``transport`` replaces the HTTP call (it must be picklable); by default the standard library
+    posts to ``url`` with ``timeout`` seconds, so executors need no extra package. A timeout is recorded with a null status, any other
     exception as status 599 with the error text as body, so one bad batch never stops the rest.
     """
 
@@ -62,11 +62,17 @@ class HttpDecoder:
 
             send = transport
             if send is None:
-                import requests
+                import urllib.error
+                import urllib.parse
+                import urllib.request
 
                 def send(payload):
-                    r = requests.post(url, data={"format": "json", "data": payload}, timeout=timeout)
-                    return r.status_code, r.text
+                    form = urllib.parse.urlencode({"format": "json", "data": payload}).encode()
+                    try:
+                        with urllib.request.urlopen(url, data=form, timeout=timeout) as r:
+                            return r.status, r.read().decode("utf-8", "replace")
+                    except urllib.error.HTTPError as err:
+                        return err.code, err.read().decode("utf-8", "replace")
 
             for pdf in frames:
                 rows = []
