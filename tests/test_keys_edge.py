@@ -9,6 +9,7 @@ from vinrich.functions.keys import is_valid_key, lookup_token, vin_pattern
 from vinrich.operators import keys as key_ops
 from vinrich.operators.ordering import global_row_number
 
+# Made-up VINs for the test, including malformed ones.
 EDGE = [
     ("WZE007702KA000002", "WZE00770K", "WZE00770*K,2024"),
     ("WZE007709KB999999", "WZE00770K", "WZE00770*K,2024"),
@@ -42,6 +43,7 @@ def test_distinct_patterns_equal_patterns_of_distinct_vins(spark):
 
 
 def _keys(spark, n, parts=3):
+    # Made-up keys for the test.
     return spark.createDataFrame([(f"K{i:07d}X",) for i in range(n)], "vin_pattern string").repartition(parts)
 
 

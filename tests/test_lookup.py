@@ -50,6 +50,7 @@ def make_transport(fail_digits: str = "", flaky_dir: str | None = None):
 
 
 def _facts(spark):
+    # Made-up VINs for the test: known, lower-case, unknown, null and short ones.
     vins = ["1AB2C3D4XK0000001", "1ab2c3d4yk0000002", "5HU000019A1111111", "5HU000029B2222222", "9ZZ000009Z0000000", None, "SHORT"]
     return spark.createDataFrame([(v,) for v in vins], "vin string")
 

@@ -7,6 +7,7 @@ SCHEMA = "vin_pattern string, displacement_l string, cylinders string, horsepowe
 
 
 def _facts(spark):
+    # Made-up inspection lines for the test.
     rows = [(f"{i:012d}", v) for i, v in enumerate(["AAAAAAAA1B", "aaaaaaaa2b", "CCCCCCCC3D", None, "", "SHORT"] * 3)]
     return spark.createDataFrame(rows, "record_number string, vin string")
 

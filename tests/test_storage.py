@@ -13,6 +13,7 @@ from vinrich.sources.mapping_store import MappingStore
 from vinrich.sources.sinks import OverwriteOwnInputError, write_compacted, write_files
 from vinrich.sources.storage import footprint
 
+# Made-up CSV lines for the test: quoted commas, empty and missing values, extra fields, spaces.
 CSV = 'id,a,b\n007,"x,y",1\n2,,""\n3\n4,a,b,c\n5, pad ,"q""r"\n\n'
 
 

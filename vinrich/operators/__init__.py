@@ -1,0 +1 @@
+"""DataFrame operators of the enrichment flow and its reports."""

@@ -1,0 +1 @@
+"""Ready-made queries over the stored tables, and the composite enrichment flows."""

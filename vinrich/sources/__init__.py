@@ -1,0 +1 @@
+"""Readers and writers: stored tables, landed CSV, Parquet sinks, mapping store, loaders."""

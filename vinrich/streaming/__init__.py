@@ -1,0 +1 @@
+"""Structured Streaming jobs over newly landed inspection files."""
