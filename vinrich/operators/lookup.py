@@ -15,6 +15,7 @@ are resent in rounds until they succeed or the attempts run out.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
 
@@ -143,12 +144,13 @@ class CatalogDecoder:
         )
 
 
-def run_lookup(batches: DataFrame, decoder, log_path: str, max_attempts: int = 1) -> DataFrame:
+def run_lookup(batches: DataFrame, decoder, log_path: str, max_attempts: int = 1, retry_delay_s: float = 0.0) -> DataFrame:
     """Send ``batches`` (batch_id, payload), resending failed ones up to ``max_attempts`` times.
 
     Every round's responses are appended to ``log_path`` and read back from there, so the remote
-    calls of a round run once, whatever actions follow. The loop runs over rounds, never rows.
-    Returns the request log of this run.
+    calls of a round run once, whatever actions follow. The loop runs over rounds, never rows;
+    ``retry_delay_s`` pauses between rounds to let an overloaded service recover. Returns the
+    request log of this run.
     """
     spark = batches.sparkSession
     run_id = uuid.uuid4().hex
@@ -160,4 +162,5 @@ def run_lookup(batches: DataFrame, decoder, log_path: str, max_attempts: int = 1
         pending = pending_batches(log).select("batch_id", "payload")
         if attempt == max_attempts or pending.isEmpty():
             break
+        time.sleep(retry_delay_s)
     return spark.read.parquet(log_path)

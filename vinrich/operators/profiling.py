@@ -156,7 +156,7 @@ def vin_class(vin) -> F.Column:
         F.when(vin.isNull(), "null")
         .when(vin == "", "empty")
         .when(vin.rlike(r"\s"), "whitespace")
-        .when(vin.rlike(r"[^\x00-\x7F]"), "non_ascii")
+        .when(F.octet_length(vin) != F.length(vin), "non_ascii")
         .when(F.length(vin) != 17, "bad_length")
         .when(vin.rlike("[a-z]"), "lower_case")
         .otherwise("ok")

@@ -71,11 +71,12 @@ def lookup_keys(facts: DataFrame, limit: int | None = None) -> DataFrame:
 
 def build_mapping(facts: DataFrame, decoder, mapping_path: str, limit: int | None = None,
                   size: int = BATCH_SIZE, buckets: int | None = None, max_attempts: int = 1,
-                  model_year: str = MODEL_YEAR, keys: DataFrame | None = None) -> LookupRun:
+                  model_year: str = MODEL_YEAR, keys: DataFrame | None = None,
+                  log_path: str | None = None, retry_delay_s: float = 0.0) -> LookupRun:
     """Look up every distinct valid key of ``facts`` (or ``keys``) and store the mapping.
 
     Keys are batched ``size`` at a time and sent once per attempt; the request log is written to
-    a fresh folder and every later result derives from it. ``buckets`` defaults to one ordered
+    ``log_path`` (a fresh scratch folder by default) and every later result derives from it. ``buckets`` defaults to one ordered
     bucket for a capped run and to the shuffle width otherwise, which numbers keys per hash
     bucket instead of across the whole key set (at most one short batch per bucket). The mapping keeps one row per key
     (the greatest attribute tuple) and replaces ``mapping_path``; when no batch returned an item,
@@ -87,7 +88,7 @@ def build_mapping(facts: DataFrame, decoder, mapping_path: str, limit: int | Non
     if buckets is None:
         buckets = 1 if bound else int(spark.conf.get("spark.sql.shuffle.partitions"))
     batches = key_ops.batch_payloads(wanted, size, buckets, model_year, at_most=bound)
-    log = run_lookup(batches, decoder, new_folder(spark, "lookup-log"), max_attempts)
+    log = run_lookup(batches, decoder, log_path or new_folder(spark, "lookup-log"), max_attempts, retry_delay_s)
     mapping = mapping_from_log(log)
     if mapping.isEmpty():
         return LookupRun(log, request_status(log), None)
@@ -132,12 +133,13 @@ def enrich_end_to_end(spark: SparkSession, csv_path: str, workdir: str, decoder,
                       max_files: int | None = MAX_CLEANED_FILES, num_files: int | None = EXPORT_FILES) -> DataFrame:
     """Convert landed CSV, look up every valid key, label all rows and export the matched ones.
 
-    Layout under ``workdir``: ``cleaned`` (Parquet), ``mapping`` and ``export``. The mapping is
-    written once and read back for labeling; the export is labeled from the stored tables.
+    Layout under ``workdir``: ``cleaned`` (Parquet), ``lookup_log`` (every request with its
+    status and response), ``mapping`` and ``export``. The mapping is written once and read back
+    for labeling; the export is labeled from the stored tables.
     """
     base = workdir.rstrip("/")
     conv = convert_csv_to_parquet(spark, csv_path, f"{base}/cleaned", max_files)
-    build_mapping(conv.table, decoder, f"{base}/mapping")
+    build_mapping(conv.table, decoder, f"{base}/mapping", log_path=f"{base}/lookup_log")
     return export_labeled(conv.table, current_mapping(spark, f"{base}/mapping"), f"{base}/export", num_files)
 
 
@@ -147,7 +149,8 @@ def incremental_mapping_upsert(facts: DataFrame, store: MappingStore, decoder,
 
     The stored mapping is the store's current version, or ``initial`` when the store is empty;
     it is reduced to one row per key and its values are kept as they are. New answers are added
-    as a new version; if no new key got an answer, the merged mapping equals the stored one.
+    as a new version; when no new key got an answer nothing is written and the stored mapping is
+    returned unchanged.
     """
     spark = facts.sparkSession
     stored = store.current()
@@ -157,8 +160,9 @@ def incremental_mapping_upsert(facts: DataFrame, store: MappingStore, decoder,
     missing = key_ops.valid_patterns(facts).join(stored.select("vin_pattern"), "vin_pattern", "left_anti")
     staging = new_folder(spark, "upsert-answers")
     run = build_mapping(facts, decoder, staging, keys=missing)
-    answers = run.mapping if run.mapping is not None else empty_mapping(spark)
-    merged = stored.unionByName(answers.join(stored.select("vin_pattern"), "vin_pattern", "left_anti"))
+    if run.mapping is None:
+        return stored
+    merged = stored.unionByName(run.mapping.join(stored.select("vin_pattern"), "vin_pattern", "left_anti"))
     return store.write(merged)
 
 
