@@ -42,3 +42,17 @@ def test_label_split_path_matches_duckdb(spark, sf001):
 
     df = label(cleaned(inspections(spark, sf001)), engine_mapping(spark, sf001), max_broadcast_rows=10)
     assert_same(df, duck(sf001), lq.LABEL_LEFT_JOIN_SQL)
+
+
+def test_previews_take_input_rows(spark, sf001):
+    from collections import Counter
+
+    con = duck(sf001)
+    cleaned_rows = Counter(tuple(r) for r in con.execute(lq.CLEANED_SQL).fetchall())
+    got = Counter(tuple(r) for r in lq.preview(spark, sf001).collect())
+    assert sum(got.values()) == 10 and not got - cleaned_rows
+    ordered = [r.record_number for r in lq.preview(spark, sf001, 10, "record_number").collect()]
+    assert ordered == sorted(r[0] for r in con.execute(lq.CLEANED_SQL).fetchall())[:10]
+    labeled = Counter(tuple(r) for r in con.execute(lq.FILTER_MATCHED_SQL).fetchall())
+    matched = Counter(tuple(r) for r in lq.preview_matched(spark, sf001).collect())
+    assert sum(matched.values()) == 10 and not matched - labeled
