@@ -44,3 +44,24 @@ def test_no_cartesian_or_nested_loop_joins(spark, sf001, capsys):
 def test_sample_filter_sits_on_the_scan(spark, sf001, capsys):
     plan = plan_of(label_queries.sample_rows(spark, sf001), capsys)
     assert "Exchange" not in plan
+
+
+def test_dedupe_reduces_copies_before_the_shuffle(spark, capsys):
+    import datetime as dt
+
+    from vinrich.operators.landing import dedupe_records, resent_files
+
+    # Made-up inspection lines for the test: record 000000000001 holds a third of all lines.
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [("000000000001", f"V{i % 5}", f"f{i % 40:02d}.csv", t0 + dt.timedelta(days=i % 40)) for i in range(600)]
+    rows += [(f"{i:012d}", "W", f"f{i % 40:02d}.csv", t0 + dt.timedelta(days=i % 40)) for i in range(2, 1202)]
+    df = spark.createDataFrame(rows, "record_number string, vin string, source_file string, landed_at timestamp").repartition(12)
+    out = dedupe_records(df, ["record_number", "vin", "source_file", "landed_at"])
+    got = {r.record_number: r for r in out.collect()}
+    assert len(got) == 1201
+    hot = got["000000000001"]
+    assert (hot.source_file, hot.landed_at, hot.vin) == ("f00.csv", t0, "V0")
+    plan = plan_of(out, capsys)
+    assert "partial_min" in plan
+    files = {r.source_file for r in resent_files(df).collect()}
+    assert files == set()

@@ -49,40 +49,46 @@ def split_rejected_lines(manifest: DataFrame, raw: DataFrame) -> tuple[DataFrame
 def dedupe_records(raw: DataFrame, keep: list[str]) -> DataFrame:
     """One line per record_number: the earliest by landed_at, then source_file.
 
-    Lines tied on both are copies, so the first in a full column order is kept, which makes the
-    choice repeatable. A window partitioned by record_number is one shuffle and a sort per task.
+    Lines tied on both are copies, so the smallest in the remaining columns (nulls first) is
+    kept, which makes the choice repeatable. The choice is a ``min`` over a struct led by the
+    ordering columns; it is aggregated on the executors before the shuffle, so however many
+    copies one record has, each task sends at most one row of it.
     """
-    order = [F.col("landed_at"), F.col("source_file")] + [F.col(c).asc_nulls_first() for c in keep if c not in ("landed_at", "source_file")]
-    w = Window.partitionBy("record_number").orderBy(*order)
-    return raw.select(*keep).withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+    rest = [c for c in keep if c not in ("record_number", "landed_at", "source_file")]
+    best = F.min(F.struct("landed_at", "source_file", *rest)).alias("best")
+    chosen = raw.groupBy("record_number").agg(best)
+    return chosen.select(*[F.col("record_number") if c == "record_number" else F.col(f"best.{c}").alias(c) for c in keep])
 
 
 def resent_files(raw: DataFrame) -> DataFrame:
     """Files all of whose lines arrived before in a file that landed strictly earlier.
 
-    The earliest landing of each record is a window over record_number (one shuffle). Per file,
-    the lines and the lines seen before are counted; the earlier file is the first landing of
-    the file's smallest record number.
+    Lines are first counted per (record, file, landing time), which collapses copies inside a
+    file on the executors; the earliest landing of each record is then a window over those
+    counts, so a record repeated in many lines costs one row per file that holds it. Per file,
+    lines and lines seen before are summed; the earlier file is the first landing of the file's
+    smallest record number.
     """
-    lines = raw.select("record_number", "source_file", "landed_at")
-    first = F.min("landed_at").over(Window.partitionBy("record_number"))
-    seen = lines.withColumn("__first", first)
+    copies = raw.groupBy("record_number", "source_file", "landed_at").agg(F.count(F.lit(1)).alias("n"))
+    seen = copies.withColumn("__first", F.min("landed_at").over(Window.partitionBy("record_number")))
     per_file = seen.groupBy("source_file").agg(
         F.first("landed_at").alias("landed_at"),
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count(F.when(F.col("__first") < F.col("landed_at"), 1)).alias("n_seen"),
+        F.sum("n").alias("n_lines"),
+        F.sum(F.when(F.col("__first") < F.col("landed_at"), F.col("n")).otherwise(0)).alias("n_seen"),
         F.min("record_number").alias("first_record"),
     )
     resent = per_file.where((F.col("n_seen") == F.col("n_lines")) & (F.col("n_lines") > 0))
     probes = sized_broadcast(resent.select(F.col("source_file").alias("__file"), F.col("first_record").alias("record_number")))
     earlier = (
-        lines.join(probes, "record_number")
+        copies.join(probes, "record_number")
         .where(F.col("source_file") != F.col("__file"))
         .groupBy("__file")
         .agg(F.min(F.struct("landed_at", "source_file")).alias("__e"))
         .select(F.col("__file").alias("source_file"), F.col("__e.source_file").alias("earlier_file"))
     )
-    return resent.join(earlier, "source_file", "left").select("source_file", "landed_at", "n_lines", "earlier_file")
+    return resent.join(earlier, "source_file", "left").select(
+        "source_file", "landed_at", F.col("n_lines").cast("bigint").alias("n_lines"), "earlier_file"
+    )
 
 
 def with_parsed_dates(raw: DataFrame) -> DataFrame:
