@@ -65,3 +65,19 @@ def test_dedupe_reduces_copies_before_the_shuffle(spark, capsys):
     assert "partial_min" in plan
     files = {r.source_file for r in resent_files(df).collect()}
     assert files == set()
+
+
+def test_resent_files_name_the_first_holder(spark):
+    import datetime as dt
+
+    from vinrich.operators.landing import resent_files
+
+    day = [dt.datetime(2024, 1, d) for d in (1, 2, 3)]
+    # Made-up landing lines for the test: b.csv and d.csv only repeat earlier records.
+    rows = [("r1", "a.csv", day[0]), ("r2", "a.csv", day[0]), ("r2", "a.csv", day[0]),
+            ("r1", "b.csv", day[1]), ("r2", "b.csv", day[1]),
+            ("r2", "c.csv", day[1]), ("r3", "c.csv", day[1]),
+            ("r2", "d.csv", day[2]), ("r3", "d.csv", day[2])]
+    df = spark.createDataFrame(rows, "record_number string, source_file string, landed_at timestamp")
+    got = {r.source_file: (r.n_lines, r.earlier_file) for r in resent_files(df).collect()}
+    assert got == {"b.csv": (2, "a.csv"), "d.csv": (2, "a.csv")}

@@ -64,30 +64,24 @@ def resent_files(raw: DataFrame) -> DataFrame:
     """Files all of whose lines arrived before in a file that landed strictly earlier.
 
     Lines are first counted per (record, file, landing time), which collapses copies inside a
-    file on the executors; the earliest landing of each record is then a window over those
-    counts, so a record repeated in many lines costs one row per file that holds it. Per file,
-    lines and lines seen before are summed; the earlier file is the first landing of the file's
-    smallest record number.
+    file on the executors. A window over those counts gives each record its first holder (the
+    file with the smallest landing time, then name), so a record repeated in many lines costs
+    one row per file that holds it. Per file, lines and lines seen before are summed, and the
+    first holder of the file's smallest record number is the earlier file; for a file whose
+    lines all came before, that holder landed strictly earlier and so is another file.
     """
     copies = raw.groupBy("record_number", "source_file", "landed_at").agg(F.count(F.lit(1)).alias("n"))
-    seen = copies.withColumn("__first", F.min("landed_at").over(Window.partitionBy("record_number")))
+    holder = F.min(F.struct("landed_at", "source_file")).over(Window.partitionBy("record_number"))
+    seen = copies.withColumn("__first", holder)
     per_file = seen.groupBy("source_file").agg(
         F.first("landed_at").alias("landed_at"),
         F.sum("n").alias("n_lines"),
-        F.sum(F.when(F.col("__first") < F.col("landed_at"), F.col("n")).otherwise(0)).alias("n_seen"),
-        F.min("record_number").alias("first_record"),
+        F.sum(F.when(F.col("__first.landed_at") < F.col("landed_at"), F.col("n")).otherwise(0)).alias("n_seen"),
+        F.min(F.struct(F.col("record_number"), F.col("__first.source_file").alias("holder"))).alias("__r"),
     )
     resent = per_file.where((F.col("n_seen") == F.col("n_lines")) & (F.col("n_lines") > 0))
-    probes = sized_broadcast(resent.select(F.col("source_file").alias("__file"), F.col("first_record").alias("record_number")))
-    earlier = (
-        copies.join(probes, "record_number")
-        .where(F.col("source_file") != F.col("__file"))
-        .groupBy("__file")
-        .agg(F.min(F.struct("landed_at", "source_file")).alias("__e"))
-        .select(F.col("__file").alias("source_file"), F.col("__e.source_file").alias("earlier_file"))
-    )
-    return resent.join(earlier, "source_file", "left").select(
-        "source_file", "landed_at", F.col("n_lines").cast("bigint").alias("n_lines"), "earlier_file"
+    return resent.select(
+        "source_file", "landed_at", F.col("n_lines").cast("bigint").alias("n_lines"), F.col("__r.holder").alias("earlier_file")
     )
 
 
