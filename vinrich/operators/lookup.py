@@ -31,6 +31,7 @@ LOG_SCHEMA = (
     "request_id bigint, batch_id bigint, attempt int, payload string, sent_at timestamp, "
     "http_status int, body string, elapsed_ms int"
 )
+LOG_COLUMNS = [field.split()[0] for field in LOG_SCHEMA.split(", ")]
 
 # A transport sends one payload and returns (http_status, body); it raises on a timeout.
 Transport = Callable[[str], "tuple[int, str]"]
@@ -157,7 +158,7 @@ def run_lookup(batches: DataFrame, decoder, log_path: str, max_attempts: int = 1
     pending = batches.select("batch_id", "payload")
     for attempt in range(1, max_attempts + 1):
         sent = decoder.respond(pending.withColumn("attempt", F.lit(attempt).cast("int")), run_id)
-        sent.select(*[c.split()[0] for c in LOG_SCHEMA.split(", ")]).write.mode("append").parquet(log_path)
+        sent.select(*LOG_COLUMNS).write.mode("append").parquet(log_path)
         log = spark.read.parquet(log_path)
         pending = pending_batches(log).select("batch_id", "payload")
         if attempt == max_attempts or pending.isEmpty():

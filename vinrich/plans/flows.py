@@ -25,7 +25,7 @@ from vinrich.defaults import (
 from vinrich.operators import keys as key_ops
 from vinrich.operators.cleaning import drop_columns
 from vinrich.operators.labeling import label, matched, reduce_mapping
-from vinrich.operators.lookup import LOG_SCHEMA, run_lookup
+from vinrich.operators.lookup import LOG_COLUMNS, run_lookup
 from vinrich.operators.responses import mapping_from_log, pending_batches, request_status
 from vinrich.operators.sampling import keyed_sample
 from vinrich.sources import fs
@@ -184,7 +184,7 @@ def retry_failed_batches(log: DataFrame, decoder, log_path: str, max_attempts: i
         sent = decoder.respond(
             todo.select("batch_id", "payload", (F.col("last_attempt") + 1).cast("int").alias("attempt")), run_id
         )
-        sent.select(*[c.split()[0] for c in LOG_SCHEMA.split(", ")]).write.mode("append").parquet(log_path)
+        sent.select(*LOG_COLUMNS).write.mode("append").parquet(log_path)
         combined = log.unionByName(spark.read.parquet(log_path))
     return combined
 
