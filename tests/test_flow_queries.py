@@ -39,3 +39,28 @@ def test_retry_resends_only_failed_latest(spark, sf001):
     before = {r.batch_id for r in lookup_log(spark, sf001).select("batch_id").distinct().collect()}
     assert set(out) == set(before)
     assert all(r.final_ok for r in out.values())
+
+
+def test_upsert_twice_changes_nothing(spark, sf001):
+    from vinrich.operators.lookup import CatalogDecoder
+    from vinrich.plans import flows
+    from vinrich.sources.mapping_store import MappingStore
+    from vinrich.sources.tables import decoder_catalog, engine_mapping, inspections
+    from vinrich.workspace import new_folder
+
+    store = MappingStore(spark, new_folder(spark, "store"))
+    decoder = CatalogDecoder(decoder_catalog(spark, sf001))
+    facts, initial = inspections(spark, sf001), engine_mapping(spark, sf001)
+    first = sorted(flows.incremental_mapping_upsert(facts, store, decoder, initial).collect())
+    versions = store.versions()
+    second = sorted(flows.incremental_mapping_upsert(facts, store, decoder, initial).collect())
+    assert first == second
+    assert store.versions() == versions
+
+
+def test_dedupe_mapping_is_idempotent(spark, sf001):
+    from vinrich.operators.labeling import reduce_mapping
+
+    once = fq.dedupe_mapping(spark, sf001)
+    assert sorted(reduce_mapping(once).collect()) == sorted(once.collect())
+    assert once.count() == once.select("vin_pattern").distinct().count()
