@@ -66,3 +66,13 @@ def test_label_without_broadcast_splits_hot_keys_and_keeps_rows(spark):
     plain = label(facts, mapping)
     assert sorted(map(repr, split.collect())) == sorted(map(repr, plain.collect()))
     assert split.count() == 362
+
+
+def test_label_keeps_columns_with_dots_and_spaces(spark):
+    # Made-up landed columns for the test, named as a raw header might name them.
+    df = spark.createDataFrame([("AAAAAAAA1B", "x", "y")], "vin string, `Odometer.Reading` string, `Zip Code` string")
+    mapping = spark.createDataFrame([("AAAAAAAAB", "1", "4", "9", "G")] * 3, SCHEMA)
+    for bound in (10, 1):
+        out = label(df, mapping, max_broadcast_rows=bound)
+        assert out.columns[:4] == ["vin_pattern", "vin", "Odometer.Reading", "Zip Code"]
+        assert out.count() == 3

@@ -15,6 +15,11 @@ from vinrich.operators.keys import vin_column
 from vinrich.functions.keys import vin_pattern
 
 
+def quoted(name: str):
+    """A column by its exact name, even when the name holds dots or spaces."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def has_at_most(df: DataFrame, n: int) -> bool:
     """True when ``df`` has at most ``n`` rows; reads at most n + 1 of them."""
     return df.limit(n + 1).count() <= n
@@ -35,18 +40,25 @@ def reduce_mapping(mapping: DataFrame) -> DataFrame:
     return mapping.groupBy("vin_pattern").agg(best).select("vin_pattern", *[F.col("best")[a].alias(a) for a in ATTRIBUTES])
 
 
-HOT_KEY_SHARE = 0.01  # keys holding at least this share of the lines are joined by broadcast
+HOT_KEY_SHARE = 0.01  # keys holding at least this share of the lines are spread over salts
+HOT_KEY_SAMPLE = 0.01  # fraction of lines sampled to find hot keys
+SALTS = 32  # tasks a hot key's lines are spread over
 
 
-def hot_keys(keyed: DataFrame, share: float = HOT_KEY_SHARE) -> DataFrame:
-    """Keys holding at least ``share`` of the rows: at most 1/share of them, by construction."""
-    counts = keyed.where(F.col("vin_pattern").isNotNull()).groupBy("vin_pattern").agg(F.count(F.lit(1)).alias("n"))
-    total = keyed.select(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("n") >= total * share).select("vin_pattern")
+def hot_keys(keyed: DataFrame, share: float = HOT_KEY_SHARE, fraction: float = HOT_KEY_SAMPLE) -> DataFrame:
+    """Keys holding at least ``share`` of a ``fraction`` sample: at most 1/share of them.
+
+    Which keys count as hot only decides how lines are spread over tasks, never the result, so
+    an estimate from a sample is enough.
+    """
+    sample = keyed.select("vin_pattern").sample(fraction=fraction, seed=17)
+    counts = sample.where(F.col("vin_pattern").isNotNull()).groupBy("vin_pattern").agg(F.count(F.lit(1)).alias("n"))
+    total = sample.select(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("n") >= F.greatest(total * share, F.lit(1))).select("vin_pattern")
 
 
 def label(df: DataFrame, mapping: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-          hot_share: float = HOT_KEY_SHARE) -> DataFrame:
+          hot_share: float = HOT_KEY_SHARE, salts: int = SALTS) -> DataFrame:
     """Left-join the mapping on each row's lookup key.
 
     Output columns: ``vin_pattern``, the input columns, then the four attributes. Attribute or
@@ -55,27 +67,31 @@ def label(df: DataFrame, mapping: DataFrame, max_broadcast_rows: int = BROADCAST
     its rows; reduce the mapping first to prevent that. Null keys never match.
 
     A mapping of at most ``max_broadcast_rows`` rows is broadcast: no shuffle of the lines at
-    all. A larger one is joined in three parts so that no key can overload one task: rows with a
-    null key skip the join, rows of hot keys (at least ``hot_share`` of the lines, so at most
-    1/hot_share keys) join a broadcast slice of the mapping, and only the remaining rows are
-    shuffled against the mapping. A streaming input is joined to a large mapping as a plain
+    all. A larger one is joined by one shuffle on (key, salt): lines of hot keys (at least
+    ``hot_share`` of a sample) and of null keys get a salt from a hash of the whole line, so they
+    spread over ``salts`` tasks, and the mapping rows of hot keys are repeated once per salt;
+    all other lines keep salt 0. A streaming input is joined to a large mapping as a plain
     stream-static join, since hot keys cannot be counted ahead of a stream.
     """
     base = df.drop(*[c for c in df.columns if c in MAPPING_COLUMNS and c != vin_column(df)])
-    keyed = base.select(vin_pattern(vin_column(base)).alias("vin_pattern"), *base.columns)
+    keyed = base.select(vin_pattern(quoted(vin_column(base))).alias("vin_pattern"), *[quoted(c) for c in base.columns])
     dim = mapping.select(*MAPPING_COLUMNS)
     if has_at_most(dim, max_broadcast_rows):
         return keyed.join(F.broadcast(dim), "vin_pattern", "left")
     if keyed.isStreaming:
         return keyed.join(dim, "vin_pattern", "left")
-    attrs = [c for c in MAPPING_COLUMNS if c != "vin_pattern"]
-    hot = F.broadcast(hot_keys(keyed, hot_share))
-    hot_dim = sized_broadcast(dim.join(hot, "vin_pattern", "left_semi"), max_broadcast_rows)
-    no_key = keyed.where(F.col("vin_pattern").isNull()).select("*", *[F.lit(None).cast("string").alias(a) for a in attrs])
-    with_key = keyed.where(F.col("vin_pattern").isNotNull())
-    hot_rows = with_key.join(hot, "vin_pattern", "left_semi").join(hot_dim, "vin_pattern", "left")
-    cold_rows = with_key.join(hot, "vin_pattern", "left_anti").join(dim, "vin_pattern", "left")
-    return no_key.unionByName(hot_rows).unionByName(cold_rows)
+    hot = F.broadcast(hot_keys(keyed, hot_share).withColumn("__hot", F.lit(True)))
+    spread = F.pmod(F.xxhash64(*[quoted(c) for c in keyed.columns]), F.lit(salts))
+    tagged = keyed.join(hot, "vin_pattern", "left")
+    salted = tagged.withColumn(
+        "__salt", F.when(F.col("__hot") | F.col("vin_pattern").isNull(), spread).otherwise(F.lit(0)).cast("int")
+    ).drop("__hot")
+    dim_tagged = dim.join(hot, "vin_pattern", "left")
+    salt_range = F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    dim_salted = dim_tagged.select(*MAPPING_COLUMNS, F.explode(salt_range).alias("__salt"))
+    return salted.join(dim_salted, ["vin_pattern", "__salt"], "left").select(
+        "vin_pattern", *[quoted(c) for c in base.columns], *[c for c in MAPPING_COLUMNS if c != "vin_pattern"]
+    )
 
 
 def matched(labeled: DataFrame) -> DataFrame:
