@@ -9,7 +9,7 @@ from vinrich.defaults import ATTRIBUTES, PREVIEW_ROWS
 from vinrich.functions.keys import FIRST_CODE_YEAR, YEAR_CYCLE, is_valid_key, simple_upper, vin_pattern, year_code_offset
 from vinrich.functions.time import utc_month
 from vinrich.operators.keys import vin_column
-from vinrich.operators.labeling import matched, sized_broadcast
+from vinrich.operators.labeling import label, matched, sized_broadcast
 from vinrich.operators.ordering import first_n_ranked
 
 
@@ -68,14 +68,15 @@ def unmatched_patterns(raw: DataFrame, mapping: DataFrame) -> DataFrame:
 
 
 def matched_by_fuel_type(raw: DataFrame, reduced_mapping: DataFrame) -> DataFrame:
-    """Rows and distinct upper-cased VINs per fuel type of the (one-row-per-key) mapping."""
+    """Rows and distinct upper-cased VINs per fuel type of the (one-row-per-key) mapping.
+
+    Lines are labeled with the broadcast-or-salted join of :func:`label`, so a hot key never
+    lands in one task; the distinct count is two-level (per fuel type and vehicle first).
+    """
     v = vin_column(raw)
-    facts = raw.select(vin_pattern(v).alias("vin_pattern"), simple_upper(F.col(v)).alias("vehicle"))
-    fuel = sized_broadcast(reduced_mapping.select("vin_pattern", "fuel_type"))
-    return (
-        facts.join(fuel, "vin_pattern", "left")
-        .groupBy("fuel_type")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("vehicle").alias("n_vehicles"))
+    labeled = label(raw.select(v), reduced_mapping)
+    return labeled.groupBy("fuel_type").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.countDistinct(simple_upper(F.col(v))).alias("n_vehicles")
     )
 
 
