@@ -82,3 +82,12 @@ def test_field_coverage_classes_sum_to_items(spark):
         assert r.n_missing + r.n_null + r.n_empty + r.n_number + r.n_text == r.n_items == 5
     assert rows["DisplacementL"].n_number == 1 and rows["DisplacementL"].n_empty == 1
     assert rows["HorsePower"].n_null == 1 and rows["FuelTypePrimary"].n_text == 3
+
+
+def test_field_names_are_configurable(spark):
+    # Made-up response for the test, with the horsepower field under another name.
+    body = '{"Results": [{"VIN": "1ab2c3d4*k", "DisplacementL": "2", "EngineCylinders": "4", "HP": "150", "FuelTypePrimary": "Gas"}]}'
+    log = _log(spark).where("request_id = 1").withColumn("body", F.lit(body))
+    fields = {"displacement_l": "DisplacementL", "cylinders": "EngineCylinders", "horsepower": "HP", "fuel_type": "FuelTypePrimary"}
+    assert responses.mapping_from_log(log).collect()[0].horsepower == ""
+    assert responses.mapping_from_log(log, fields).collect()[0].horsepower == "150"

@@ -45,14 +45,19 @@ def _items(log: DataFrame, extra: list[str]) -> DataFrame:
     return exploded.where(R.is_object(F.col("item")))
 
 
-def result_items(log: DataFrame) -> DataFrame:
-    """One row per object element of a parseable Results array, fields as text or null."""
+def result_items(log: DataFrame, fields: dict[str, str] = RESPONSE_FIELDS) -> DataFrame:
+    """One row per object element of a parseable Results array, fields as text or null.
+
+    ``fields`` maps the mapping's attribute names to the service's field names; the echoed
+    ``VIN`` is always read.
+    """
     items = _items(log, ["request_id", "batch_id"])
+    names = ("VIN",) + tuple(fields.values())
     return items.select(
         "request_id",
         "batch_id",
         F.col("item_pos").cast("int").alias("item_pos"),
-        *[R.field(F.col("item"), f).alias(f) for f in ITEM_FIELDS],
+        *[R.field(F.col("item"), f).alias(f) for f in names],
     )
 
 
@@ -66,25 +71,29 @@ def with_result_pattern(items: DataFrame) -> DataFrame:
     return items.withColumn("vin_pattern", vin_pattern(F.col("VIN")))
 
 
-def normalized_items(valid: DataFrame) -> DataFrame:
+def normalized_items(valid: DataFrame, fields: dict[str, str] = RESPONSE_FIELDS) -> DataFrame:
     """Valid items in the mapping's form: key plus four attributes, '' where unknown."""
     return valid.select(
         "request_id",
         "item_pos",
         vin_pattern(F.col("VIN")).alias("vin_pattern"),
-        *[F.coalesce(F.col(src), F.lit("")).alias(dst) for dst, src in RESPONSE_FIELDS.items()],
+        *[F.coalesce(F.col(src), F.lit("")).alias(dst) for dst, src in fields.items()],
     )
 
 
-def answered_items(log: DataFrame) -> DataFrame:
+def answered_items(log: DataFrame, fields: dict[str, str] = RESPONSE_FIELDS) -> DataFrame:
     """Normalized valid items of successful requests (status 200, complete JSON object)."""
     ok = with_outcome(log).where(F.col("ok"))
-    return normalized_items(valid_items(result_items(ok)))
+    return normalized_items(valid_items(result_items(ok, fields)), fields)
 
 
-def mapping_from_log(log: DataFrame) -> DataFrame:
-    """The five-column mapping implied by successful responses, one row per key."""
-    return reduce_mapping(answered_items(log).select("vin_pattern", *ATTRIBUTES))
+def mapping_from_log(log: DataFrame, fields: dict[str, str] = RESPONSE_FIELDS) -> DataFrame:
+    """The five-column mapping implied by successful responses, one row per key.
+
+    ``fields`` names the service's field for each attribute, so a renamed response field is a
+    parameter change rather than an all-blank column.
+    """
+    return reduce_mapping(answered_items(log, fields).select("vin_pattern", *ATTRIBUTES))
 
 
 def conflicting_answers(log: DataFrame) -> DataFrame:
