@@ -64,3 +64,18 @@ def test_dedupe_mapping_is_idempotent(spark, sf001):
     once = fq.dedupe_mapping(spark, sf001)
     assert sorted(reduce_mapping(once).collect()) == sorted(once.collect())
     assert once.count() == once.select("vin_pattern").distinct().count()
+
+
+def test_dedupe_stored_mapping_adds_a_version(spark, sf001):
+    from vinrich.plans import flows
+    from vinrich.sources.mapping_store import MappingStore
+    from vinrich.sources.tables import engine_mapping
+    from vinrich.workspace import new_folder
+
+    store = MappingStore(spark, new_folder(spark, "store"))
+    assert flows.dedupe_stored_mapping(store) is None
+    store.write(engine_mapping(spark, sf001))
+    reduced = flows.dedupe_stored_mapping(store)
+    assert store.versions() == [1, 2]
+    assert reduced.count() == reduced.select("vin_pattern").distinct().count()
+    assert store.current(max_version=1).count() == engine_mapping(spark, sf001).count()

@@ -134,12 +134,14 @@ def enrich_end_to_end(spark: SparkSession, csv_path: str, workdir: str, decoder,
     """Convert landed CSV, look up every valid key, label all rows and export the matched ones.
 
     Layout under ``workdir``: ``cleaned`` (Parquet), ``lookup_log`` (every request with its
-    status and response), ``mapping`` and ``export``. The mapping is written once and read back
-    for labeling; the export is labeled from the stored tables.
+    response), ``lookup_status`` (status and error of every request), ``mapping`` and ``export``.
+    The mapping is written once and read back for labeling; the export is labeled from the
+    stored tables.
     """
     base = workdir.rstrip("/")
     conv = convert_csv_to_parquet(spark, csv_path, f"{base}/cleaned", max_files)
-    build_mapping(conv.table, decoder, f"{base}/mapping", log_path=f"{base}/lookup_log")
+    run = build_mapping(conv.table, decoder, f"{base}/mapping", log_path=f"{base}/lookup_log")
+    run.status.write.mode("overwrite").parquet(f"{base}/lookup_status")
     return export_labeled(conv.table, current_mapping(spark, f"{base}/mapping"), f"{base}/export", num_files)
 
 
@@ -195,6 +197,16 @@ def store_deduplicated_mapping(mapping: DataFrame, path: str) -> DataFrame:
     return mapping.sparkSession.read.parquet(path)
 
 
+def dedupe_stored_mapping(store: MappingStore) -> DataFrame | None:
+    """Replace the store's current mapping by its one-row-per-key reduction, as a new version.
+
+    The previous version stays readable until the new one has committed; None when the store
+    holds no mapping yet.
+    """
+    current = store.current()
+    return None if current is None else store.write(reduce_mapping(current))
+
+
 def store_mapping_from_log(log: DataFrame, path: str) -> DataFrame | None:
     """Store the mapping implied by recorded responses; write nothing when no item survives."""
     mapping = mapping_from_log(log)
