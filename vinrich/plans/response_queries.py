@@ -11,6 +11,7 @@ from vinrich.operators.cleaning import cleaned
 from vinrich.operators.labeling import label, matched
 from vinrich.plans.key_queries import KEY_SQL
 from vinrich.sources.tables import inspections, lookup_log
+from vinrich.workspace import new_folder
 
 # Requests with their outcome and parsed Results array, as DuckDB sees them.
 _PARSED_SQL = """
@@ -113,8 +114,14 @@ MAPPING_FROM_LOOKUP_LOG_SQL = _with("SELECT * FROM log_mapping")
 
 
 def label_from_lookup_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned inspections labeled with the mapping from recorded responses, matched rows only."""
-    mapping = responses.mapping_from_log(lookup_log(spark, folder))
+    """Cleaned inspections labeled with the mapping from recorded responses, matched rows only.
+
+    The mapping is derived once and stored in the workspace; labeling reads the stored copy, so
+    the responses are parsed once whatever the join strategy needs.
+    """
+    path = new_folder(spark, "log-mapping")
+    responses.mapping_from_log(lookup_log(spark, folder)).write.parquet(path)
+    mapping = spark.read.parquet(path)
     labeled = matched(label(cleaned(inspections(spark, folder)), mapping))
     return labeled.select("vin_pattern", "record_number", "vin", *ATTRIBUTES)
 
