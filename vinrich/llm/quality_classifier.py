@@ -20,9 +20,9 @@ BUCKETS = 1 << 18
 TRUSTED = 50_000
 SMOOTHING = 1.0
 #: Standard deviations by which the two counts of a bucket must differ to matter.
-DEVIATIONS = 4.0
-#: A document counts as likely if its text is at most ten times likelier among all documents.
-LEAST_WEIGHT = -1.0
+DEVIATIONS = 5.0
+#: A document counts as likely if its text is at most a hundred times likelier among all documents.
+LEAST_WEIGHT = -2.0
 
 
 def _ngrams(texts: pa.Array):
