@@ -32,7 +32,9 @@ BINS = 256
 #: Rows of a band and number of bands: a pair of similarity 0.8 is missed with odds of 3 in a million.
 BAND_ROWS, BANDS = 6, 42
 #: Bits of 256 that two sketches may differ in. At similarity s, 128 * (1 - s) differ on average.
-SPARE_DEVIATIONS = 7
+SPARE_DEVIATIONS = 5
+#: Times that another member leads each band before all pairs left are compared.
+TURNS = 2
 _SKETCH = "struct<n:long,set_id:binary,bands:array<long>,bits:array<long>>"
 
 
@@ -153,6 +155,26 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.where(100 * shared >= percent * (both - shared)).select("a", "b")
 
 
+def _may_link(percent: int) -> Column:
+    """Whether two sets of different components may be similar, by their sizes and sketch bits."""
+    share = percent / 100
+    mean = BINS / 2 * (1 - share)
+    spare = mean + SPARE_DEVIATIONS * (mean * (1 + share) / 2) ** 0.5
+    return (
+        (F.col("a_root") != F.col("b_root"))
+        & (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
+        & (_differing_bits("a_bits", "b_bits") <= spare)
+    )
+
+
+def _split(members: DataFrame, sized: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members of the bands that hold several components, with their sketches and roots."""
+    rooted = sized.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    found = members.join(rooted, "node")
+    several = found.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    return found.join(several.select("band"), "band", "left_semi")
+
+
 def without_copies(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """One document of each group that :func:`near_duplicates` finds, with the columns of ``docs``.
 
@@ -193,23 +215,34 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     links = stored(_verified(first, sets, percent), "links")
     roots = components(links)
 
-    # Pairs that share a band but not yet a component.
-    sized = known.select("node", "n", "bits").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    split = members.join(sized, "node")
-    mixed_bands = split.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    split = stored(split.join(mixed_bands.select("band"), "band", "left_semi").select("band", "node", "n", "bits", "root"), "split")
-    a, b = (split.select("band", *(F.col(c).alias(f"{x}_{c}") for c in ("node", "n", "bits", "root"))) for x in "ab")
-    share = percent / 100
-    mean = BINS / 2 * (1 - share)
-    spare = mean + SPARE_DEVIATIONS * (mean * (1 + share) / 2) ** 0.5
-    near = (
-        (F.col("a_node") < F.col("b_node")) & (F.col("a_root") != F.col("b_root"))
-        & (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
-        & (_differing_bits("a_bits", "b_bits") <= spare)
-    )
-    rest = a.join(b, (a.band == b.band) & near).select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
-    more = _verified(rest, sets, percent)
-    roots = components(links.union(more))
+    sized = known.select("node", "n", "bits")
+    for turn in range(TURNS):
+        # Where a band still holds several components, another member leads it.
+        split = _split(members.select("band", "node"), sized, roots)
+        leads = split.groupBy("band").agg(F.min_by(F.struct("node", "n", "bits", "root"), F.xxhash64("node", F.lit(turn))).alias("lead"))
+        leads = leads.select("band", *(F.col(f"lead.{c}").alias(f"b_{c}") for c in ("node", "n", "bits", "root")))
+        met = split.select("band", *(F.col(c).alias(f"a_{c}") for c in ("node", "n", "bits", "root"))).join(leads, "band")
+        nearest = met.where(_may_link(percent)).groupBy(F.col("a_node").alias("a")).agg(
+            F.min_by("b_node", F.struct(_differing_bits("a_bits", "b_bits"), "b_node")).alias("b"))
+        more = stored(_verified(nearest, sets, percent), "links")
+        if more.isEmpty():
+            break
+        links = links.union(more)
+        roots = components(links)
+
+    # What is left: pairs that share a band but no component. Shingles that no other set left has can't
+    # be shared, which bounds the similarity of both sets and spares most members of a loose group.
+    split = stored(_split(members.select("band", "node"), sized, roots), "split")
+    items = sets.join(split.select("node").distinct(), "node", "left_semi").select("node", F.explode("items").alias("item"))
+    single = items.groupBy("item").agg(F.count("*").alias("times"), F.min("node").alias("node")).where("times = 1")
+    own = single.groupBy("node").agg(F.count("*").alias("own"))
+    split = split.join(own, "node", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
+    split = stored(split.where((F.col("common") * 100) >= percent * F.col("n")), "split")
+    a, b = (split.select("band", *(F.col(c).alias(f"{x}_{c}") for c in ("node", "n", "bits", "root", "common"))) for x in "ab")
+    enough = (100 + percent) * F.least("a_common", "b_common") >= percent * (F.col("a_n") + F.col("b_n"))
+    rest = a.join(b, (a.band == b.band) & (F.col("a_node") < F.col("b_node")) & enough & _may_link(percent))
+    rest = rest.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
+    roots = components(links.union(_verified(rest, sets, percent)))
 
     named = known.select("set_id", "node", "least_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = named.groupBy("root").agg(F.min("least_id").alias("component_id"))
