@@ -197,7 +197,7 @@ def fit(texts: DataFrame, depth: int = DEPTH) -> tuple[Tree, DataFrame]:
     own = counts[counts >= LEAST_SHARE * total]
     n = np.concatenate([own, [total - own.sum(), 0]]) + 0.1
     tree.root = np.log10(n / n.sum())
-    for length in range(1, depth + 1):
+    for length in range(1, depth + 1 if total else 1):
         _grow(tree, texts, length)
     return tree, vocabulary
 
