@@ -18,6 +18,19 @@ def parse_body(body: Column) -> Column:
     return F.try_parse_json(body)
 
 
+#: A JSON string, or else a number.
+STRING_OR_NUMBER = r'("(?:[^"\\]++|\\.)*+")|(-?[0-9][0-9.eE+-]*+)'
+#: Can't stand in JSON as it is, so it marks where quotes go.
+_MARK = "\x01"
+
+
+def parse_body_as_text(body: Column) -> Column:
+    """As :func:`parse_body`, with every number as a string of its characters: 3.0 stays '3.0'."""
+    marked = F.regexp_replace(body, STRING_OR_NUMBER, f"$1{_MARK}$2{_MARK}")
+    quoted = F.replace(F.replace(marked, F.lit(_MARK * 2), F.lit("")), F.lit(_MARK), F.lit('"'))
+    return F.when(parse_body(body).isNotNull(), parse_body(quoted))
+
+
 def is_object(v: Column) -> Column:
     """True when a parsed value is a JSON object ('{}' included)."""
     return F.coalesce(F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), F.lit(False))

@@ -39,8 +39,8 @@ def request_status(log: DataFrame) -> DataFrame:
     )
 
 
-def _items(log: DataFrame, extra: list[str]) -> DataFrame:
-    v = R.parse_body(F.col("body"))
+def _items(log: DataFrame, extra: list[str], parse=R.parse_body) -> DataFrame:
+    v = parse(F.col("body"))
     exploded = log.select(*extra, F.posexplode(R.results(v)).alias("item_pos", "item"))
     return exploded.where(R.is_object(F.col("item")))
 
@@ -51,7 +51,7 @@ def result_items(log: DataFrame, fields: dict[str, str] = RESPONSE_FIELDS) -> Da
     ``fields`` maps the mapping's attribute names to the service's field names; the echoed
     ``VIN`` is always read.
     """
-    items = _items(log, ["request_id", "batch_id"])
+    items = _items(log, ["request_id", "batch_id"], R.parse_body_as_text)
     names = ("VIN",) + tuple(fields.values())
     return items.select(
         "request_id",

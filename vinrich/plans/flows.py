@@ -70,24 +70,21 @@ def lookup_keys(facts: DataFrame, limit: int | None = None) -> DataFrame:
 
 
 def build_mapping(facts: DataFrame, decoder, mapping_path: str, limit: int | None = None,
-                  size: int = BATCH_SIZE, buckets: int | None = None, max_attempts: int = 1,
+                  size: int = BATCH_SIZE, buckets: int = 1, max_attempts: int = 1,
                   model_year: str = MODEL_YEAR, keys: DataFrame | None = None,
                   log_path: str | None = None, retry_delay_s: float = 0.0) -> LookupRun:
     """Look up every distinct valid key of ``facts`` (or ``keys``) and store the mapping.
 
     Keys are batched ``size`` at a time and sent once per attempt; the request log is written to
-    ``log_path`` (a fresh scratch folder by default) and every later result derives from it. ``buckets`` defaults to one ordered
-    bucket for a capped run and to the shuffle width otherwise, which numbers keys per hash
-    bucket instead of across the whole key set (at most one short batch per bucket). The mapping keeps one row per key
+    ``log_path`` (a fresh scratch folder by default) and every later result derives from it. One
+    ordered bucket gives ceil(keys / ``size``) requests whatever the session's settings; more
+    ``buckets`` add one short batch each at most. The mapping keeps one row per key
     (the greatest attribute tuple) and replaces ``mapping_path``; when no batch returned an item,
     nothing is written and the old mapping stays.
     """
     spark = facts.sparkSession
     wanted = keys if keys is not None else lookup_keys(facts, limit)
-    bound = limit if keys is None and limit and limit <= 100_000 else None
-    if buckets is None:
-        buckets = 1 if bound else int(spark.conf.get("spark.sql.shuffle.partitions"))
-    batches = key_ops.batch_payloads(wanted, size, buckets, model_year, at_most=bound)
+    batches = key_ops.batch_payloads(wanted, size, buckets, model_year)
     log = run_lookup(batches, decoder, log_path or new_folder(spark, "lookup-log"), max_attempts, retry_delay_s)
     mapping = mapping_from_log(log)
     if mapping.isEmpty():
@@ -118,8 +115,9 @@ def sample_map_label(cleaned_rows: DataFrame, decoder, mapping_path: str,
     """
     spark = cleaned_rows.sparkSession
     sample = keyed_sample(cleaned_rows, sample_key, fraction, seed)
-    build_mapping(sample, decoder, mapping_path)
-    return label(cleaned_rows, current_mapping(spark, mapping_path))
+    run = build_mapping(sample, decoder, mapping_path)
+    # Without an answer an older mapping stays stored, but doesn't label these rows.
+    return label(cleaned_rows, empty_mapping(spark) if run.mapping is None else run.mapping)
 
 
 def export_labeled(cleaned_rows: DataFrame, mapping: DataFrame, out_path: str,
@@ -142,7 +140,8 @@ def enrich_end_to_end(spark: SparkSession, csv_path: str, workdir: str, decoder,
     conv = convert_csv_to_parquet(spark, csv_path, f"{base}/cleaned", max_files)
     run = build_mapping(conv.table, decoder, f"{base}/mapping", log_path=f"{base}/lookup_log")
     run.status.write.mode("overwrite").parquet(f"{base}/lookup_status")
-    return export_labeled(conv.table, current_mapping(spark, f"{base}/mapping"), f"{base}/export", num_files)
+    mapping = empty_mapping(spark) if run.mapping is None else run.mapping
+    return export_labeled(conv.table, mapping, f"{base}/export", num_files)
 
 
 def incremental_mapping_upsert(facts: DataFrame, store: MappingStore, decoder,
@@ -186,8 +185,12 @@ def retry_failed_batches(log: DataFrame, decoder, log_path: str, max_attempts: i
         sent = decoder.respond(
             todo.select("batch_id", "payload", (F.col("last_attempt") + 1).cast("int").alias("attempt")), run_id
         )
-        sent.select(*LOG_COLUMNS).write.mode("append").parquet(log_path)
-        combined = log.unionByName(spark.read.parquet(log_path))
+        # Read back from a folder of its own: ``log`` may itself lie in ``log_path``.
+        answers = new_folder(spark, "resent")
+        sent.select(*LOG_COLUMNS).write.parquet(answers)
+        sent = spark.read.parquet(answers)
+        sent.write.mode("append").parquet(log_path)
+        combined = combined.unionByName(sent)
     return combined
 
 
