@@ -44,6 +44,22 @@ def test_csv_source_file_from_name_or_folder(spark, tmp_path):
     assert got["007"] == "f1.csv" and got["9"] == "batch_7.csv"
 
 
+def test_csv_with_reordered_header_never_swaps_values(spark, tmp_path):
+    folder = _csv(tmp_path, "record_number,vin\n1,V1\n", "a.csv")
+    _csv(tmp_path, "vin,record_number\nV2,2\n", "b.csv")
+    with pytest.raises(Exception, match="header"):
+        read_landed_csv(spark, folder).collect()
+
+
+def test_source_file_keeps_plus_signs(spark, tmp_path):
+    sub = tmp_path / "landing" / "source_file=p+q%3A1.csv"
+    sub.mkdir(parents=True)
+    (sub / "part-0.csv").write_text("id\n9\n")
+    _csv(tmp_path, "id\n8\n", "a b+c.csv")
+    got = {r.id: r.source_file for r in read_landed_csv(spark, str(tmp_path / "landing"), keep_source=True).collect()}
+    assert got == {"9": "p+q:1.csv", "8": "a b+c.csv"}
+
+
 def test_drop_list_ignores_case_and_spelling(spark):
     cols = ["VIN", "DMV Facility Number", "nyma", "WHEEL REMOVED 1", "wheel_removed_5", "inspection_test_type", "On-Board Diagnostic Check Result"]
     assert columns_to_drop(cols) == ["DMV Facility Number", "nyma", "WHEEL REMOVED 1", "inspection_test_type", "On-Board Diagnostic Check Result"]
@@ -83,6 +99,14 @@ def test_single_file_export_and_empty_input(spark, tmp_path):
     assert spark.read.parquet(empty).count() == 0
 
 
+def test_footprint_counts_empty_files_and_any_depth(spark, tmp_path):
+    (tmp_path / "d" / "_staged" / "x").mkdir(parents=True)
+    (tmp_path / "d" / "_staged" / "x" / "a.bin").write_bytes(b"123")
+    (tmp_path / "d" / "empty.bin").write_bytes(b"")
+    (tmp_path / "d" / "_SUCCESS").write_bytes(b"1")
+    assert tuple(footprint(spark, str(tmp_path / "d")).collect()[0])[:2] == (2, 3)
+
+
 def test_footprint_of_missing_path_and_single_file(spark, tmp_path):
     assert tuple(footprint(spark, str(tmp_path / "nope")).collect()[0]) == (0, 0, 0.0)
     f = tmp_path / "x.bin"

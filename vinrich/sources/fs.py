@@ -5,7 +5,7 @@ Going through Hadoop keeps the answers right for HDFS and object stores as well
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -36,3 +36,28 @@ def qualified(spark: SparkSession, path: str) -> str:
     """Fully qualified form of a path (scheme and authority added), for comparisons."""
     fs, p = _fs_path(spark, path)
     return str(fs.makeQualified(p))
+
+
+def file_sizes(spark: SparkSession, path: str) -> list[int]:
+    """Bytes of each file at any depth under ``path``, without files named with a leading '.' or '_'."""
+    fs, p = _fs_path(spark, path)
+    found = []
+    if fs.exists(p):
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            status = files.next()
+            if status.getPath().getName()[0] not in "._":
+                found.append(status.getLen())
+    return found
+
+
+def source_folders(df: DataFrame) -> list[str]:
+    """The paths that the file scans in the plan of ``df`` were opened with."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    found = []
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            roots = leaf.relation().location().rootPaths()
+            found += [str(roots.apply(k)) for k in range(roots.size())]
+    return found

@@ -20,29 +20,26 @@ def _norm(uri: str) -> str:
 
 
 def guard_target(df: DataFrame, path: str) -> None:
-    """Refuse ``path`` when it holds any file the plan of ``df`` reads.
+    """Refuse ``path`` when it holds, or lies in, a folder the plan of ``df`` reads.
 
     Overwriting deletes the target before the plan runs, so such a write would destroy its
     own input and then fail.
     """
     spark = df.sparkSession
     target = _norm(fs.qualified(spark, path))
-    for f in df.inputFiles():
-        if _norm(f).startswith(target):
-            raise OverwriteOwnInputError(f"{path} holds input file {f}")
+    for folder in fs.source_folders(df):
+        source = _norm(folder)
+        if source.startswith(target) or target.startswith(source):
+            raise OverwriteOwnInputError(f"{path} overlaps with {folder}, which is read")
 
 
 def write_compacted(df: DataFrame, path: str, max_files: int | None = MAX_CLEANED_FILES) -> str:
     """Overwrite ``path`` with ``df`` in at most ``max_files`` part files.
 
-    The file count is reduced with ``coalesce``, which avoids a shuffle. ``max_files=None``
-    keeps one file per task, the right choice for large inputs, where file size is bounded by
-    ``spark.sql.files.maxPartitionBytes`` and ``spark.sql.files.maxRecordsPerFile``.
+    ``max_files=None`` keeps one file per task, the right choice for large inputs, where file size
+    is bounded by ``spark.sql.files.maxPartitionBytes`` and ``spark.sql.files.maxRecordsPerFile``.
     """
-    guard_target(df, path)
-    out = df if max_files is None else df.coalesce(max_files)
-    out.write.mode("overwrite").parquet(path)
-    return path
+    return write_files(df, path, max_files)
 
 
 def write_files(df: DataFrame, path: str, num_files: int | None = EXPORT_FILES) -> str:

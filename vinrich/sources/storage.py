@@ -1,10 +1,10 @@
-"""Storage footprint of a written dataset, listed by Spark itself."""
+"""Storage footprint of a written dataset."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from vinrich.sources import fs
 
 _GIB = float(2**30)
 
@@ -12,19 +12,9 @@ _GIB = float(2**30)
 def footprint(spark: SparkSession, path: str) -> DataFrame:
     """One row: data files, their total bytes and GiB under ``path`` (0s when missing).
 
-    Files are listed with the ``binaryFile`` source, which skips names starting with '.' or '_'
-    (checksums, success markers) and reads only metadata, never content, when ``content`` is
-    not selected. A single file counts as itself.
+    Files count at any depth, empty ones too, unless their own names start with '.' or '_'
+    (checksums, success markers). A single file counts as itself.
     """
-    try:
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("length")
-        agg = files.agg(F.count(F.lit(1)).alias("n_files"), F.coalesce(F.sum("length"), F.lit(0)).alias("total_bytes"))
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        agg = spark.range(1).select(F.lit(0).alias("n_files"), F.lit(0).alias("total_bytes"))
-    return agg.select(
-        F.col("n_files").cast("bigint").alias("n_files"),
-        F.col("total_bytes").cast("bigint").alias("total_bytes"),
-        (F.col("total_bytes") / F.lit(_GIB)).cast("double").alias("size_gib"),
-    )
+    sizes = fs.file_sizes(spark, path)
+    row = (len(sizes), sum(sizes), sum(sizes) / _GIB)
+    return spark.createDataFrame([row], "n_files long, total_bytes long, size_gib double")
