@@ -98,6 +98,17 @@ def test_retries_resend_only_failed_batches(spark):
     assert all(r.http_status == 200 for r in rows if r.attempt == 2)
 
 
+def test_runs_in_one_folder_stay_apart_and_a_stopped_run_goes_on(spark):
+    batches = key_ops.batch_payloads(key_ops.valid_patterns(_facts(spark)), 1)
+    folder, decoder = new_folder(spark, "log"), HttpDecoder(transport=make_transport(), save_every=2)
+    assert run_lookup(batches, decoder, folder).count() == 4
+    # The made-up stopped run had sent two of its four requests.
+    run_lookup(batches.where("batch_id < 2"), decoder, folder, run_id="nightly")
+    log = run_lookup(batches, decoder, folder, run_id="nightly").collect()
+    assert sorted(r.batch_id for r in log) == [0, 1, 2, 3]
+    assert spark.read.parquet(folder).count() == 8
+
+
 def test_no_answer_leaves_old_mapping(spark, tmp_path):
     old = spark.createDataFrame([("OLDKEY00A", "1", "2", "3", "4")], "vin_pattern string, displacement_l string, cylinders string, horsepower string, fuel_type string")
     path = str(tmp_path / "mapping")

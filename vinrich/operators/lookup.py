@@ -8,24 +8,26 @@ batch_id, attempt, payload, sent_at, http_status, body and elapsed_ms. Two decod
 * :class:`CatalogDecoder` answers from an offline snapshot of the service's catalog with a join,
   in the same response format, so every later step is identical whichever decoder is used.
 
-:func:`run_lookup` writes each round of responses once to an append-only log folder and derives
-everything else from that folder, so later actions never repeat remote calls; failed batches
-are resent in rounds until they succeed or the attempts run out.
+:func:`run_lookup` saves responses to an append-only log folder as they come and derives
+everything else from that folder, so neither later actions nor a restart repeat remote calls; failed
+batches are resent in rounds until they succeed or the attempts run out.
 """
 
 from __future__ import annotations
 
+import math
 import time
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinrich.defaults import CATALOG_FIELDS, DECODE_URL, REQUEST_TIMEOUT_S, RESPONSE_FIELDS
 from vinrich.functions.keys import vin_pattern
-from vinrich.operators.labeling import sized_broadcast
-from vinrich.operators.responses import pending_batches
+from vinrich.operators.responses import with_outcome
+from vinrich.sources import fs
+from vinrich.workspace import new_folder
 
 LOG_SCHEMA = (
     "request_id bigint, batch_id bigint, attempt int, payload string, sent_at timestamp, "
@@ -46,12 +48,14 @@ class HttpDecoder:
 
     ``transport`` replaces the HTTP call (it must be picklable); by default the standard library
     posts to ``url`` with ``timeout`` seconds, so executors need no extra package. A timeout is recorded with a null status, any other
-    exception as status 599 with the error text as body, so one bad batch never stops the rest.
+    exception as status 599 with the error text as body, so one bad batch never stops the rest. A lookup
+    saves its responses after every ``save_every`` requests.
     """
 
     def __init__(self, url: str = DECODE_URL, timeout: float = REQUEST_TIMEOUT_S, concurrency: int = 1,
-                 transport: Transport | None = None):
+                 transport: Transport | None = None, save_every: int = 500):
         self.url, self.timeout, self.concurrency, self.transport = url, timeout, concurrency, transport
+        self.save_every = save_every
 
     def respond(self, batches: DataFrame, run_id: str) -> DataFrame:
         url, timeout, transport = self.url, self.timeout, self.transport
@@ -105,12 +109,15 @@ class HttpDecoder:
 class CatalogDecoder:
     """Answers payloads from a catalog snapshot, with the remote service's response format.
 
-    Each token's key is looked up in the catalog (broadcast after a size check); every catalog
+    Each token's key is looked up in the catalog ; every catalog
     row of the key becomes one result item echoing the token's VIN part, and unknown keys are
     left out. Items are grouped back per batch (at most one batch of tokens per group) and
     serialised as the service's JSON body.
     """
 
+    #: A catalog answers all requests in one job.
+    save_every = None
+
     def __init__(self, catalog: DataFrame, fields: dict[str, str] = CATALOG_FIELDS):
         self.catalog, self.fields = catalog, fields
 
@@ -121,7 +128,7 @@ class CatalogDecoder:
         toks = toks.withColumn("key", vin_pattern(F.col("echo")))
         attrs = {RESPONSE_FIELDS[name]: F.col(src) for name, src in self.fields.items()}
         cat = self.catalog.select(F.col("vin_pattern").alias("key"), *[c.alias(f) for f, c in attrs.items()])
-        hits = toks.join(sized_broadcast(cat), "key")
+        hits = toks.join(cat, "key")
         item = F.struct(F.col("echo").alias("VIN"), *[F.col(f) for f in attrs])
         per_batch = hits.groupBy("batch_id", "attempt").agg(
             F.sort_array(F.collect_list(F.struct(F.col("pos"), F.to_json(item, {"ignoreNullFields": "false"}).alias("j")))).alias("items")
@@ -145,23 +152,39 @@ class CatalogDecoder:
         )
 
 
-def run_lookup(batches: DataFrame, decoder, log_path: str, max_attempts: int = 1, retry_delay_s: float = 0.0) -> DataFrame:
+def run_log(spark: SparkSession, log_path: str, run_id: str) -> DataFrame:
+    """The requests of one run among all that ``log_path`` holds; empty before the first."""
+    log = spark.read.parquet(log_path) if fs.exists(spark, log_path) else spark.createDataFrame([], LOG_SCHEMA)
+    return log.where(F.col("request_id") == _request_id(run_id))
+
+
+def run_lookup(batches: DataFrame, decoder, log_path: str, max_attempts: int = 1, retry_delay_s: float = 0.0,
+               run_id: str | None = None) -> DataFrame:
     """Send ``batches`` (batch_id, payload), resending failed ones up to ``max_attempts`` times.
 
-    Every round's responses are appended to ``log_path`` and read back from there, so the remote
-    calls of a round run once, whatever actions follow. The loop runs over rounds, never rows;
-    ``retry_delay_s`` pauses between rounds to let an overloaded service recover. Returns the
-    request log of this run.
+    Responses are appended to ``log_path`` after every ``decoder.save_every`` requests and read back
+    from there, so whatever actions follow, no remote call is repeated. A run that stopped goes on
+    where it was if it is started again with the same ``run_id`` and batches: only requests without a saved
+    response are sent. ``retry_delay_s`` pauses between rounds to let an overloaded service
+    recover. Returns the request log of this run, without those of other runs in the folder.
     """
     spark = batches.sparkSession
-    run_id = uuid.uuid4().hex
-    pending = batches.select("batch_id", "payload")
+    run_id = run_id or uuid.uuid4().hex
+    staged = new_folder(spark, "requests")
+    batches.select("batch_id", "payload").write.parquet(staged)
+    requests = spark.read.parquet(staged)
+    parts = max(1, math.ceil(requests.count() / decoder.save_every)) if decoder.save_every else 1
     for attempt in range(1, max_attempts + 1):
-        sent = decoder.respond(pending.withColumn("attempt", F.lit(attempt).cast("int")), run_id)
-        sent.select(*LOG_COLUMNS).write.mode("append").parquet(log_path)
-        log = spark.read.parquet(log_path)
-        pending = pending_batches(log).select("batch_id", "payload")
-        if attempt == max_attempts or pending.isEmpty():
-            break
-        time.sleep(retry_delay_s)
-    return spark.read.parquet(log_path)
+        tried = with_outcome(run_log(spark, log_path, run_id)).groupBy("batch_id").agg(
+            F.max("attempt").alias("last"), F.max("ok").alias("answered"))
+        due = ~F.coalesce("answered", F.lit(False)) & (F.coalesce("last", F.lit(0)) < attempt)
+        pending = requests.join(tried, "batch_id", "left").where(due).select("batch_id", "payload")
+        if attempt > 1:
+            if pending.isEmpty():
+                continue
+            time.sleep(retry_delay_s)
+        for part in range(parts):
+            group = pending.where(F.pmod("batch_id", F.lit(parts)) == part)
+            sent = decoder.respond(group.withColumn("attempt", F.lit(attempt).cast("int")), run_id)
+            sent.select(*LOG_COLUMNS).write.mode("append").parquet(log_path)
+    return run_log(spark, log_path, run_id)

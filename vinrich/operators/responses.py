@@ -109,6 +109,12 @@ def conflicting_answers(log: DataFrame) -> DataFrame:
     )
 
 
+def answered_keys(log: DataFrame) -> DataFrame:
+    """Distinct keys that successful requests held, whether or not the service knew them."""
+    sent = with_outcome(log).where(F.col("ok")).select(F.explode(F.split("payload", ";")).alias("token"))
+    return sent.select(vin_pattern(F.substring_index("token", ",", 1)).alias("vin_pattern")).distinct()
+
+
 def failure_report(log: DataFrame) -> DataFrame:
     """Per UTC day of sending: requests by outcome, retries and mean latency."""
     out = with_outcome(log).withColumn("day", utc_date(F.col("sent_at")))
