@@ -55,24 +55,36 @@ def test_profile_sorts_names_by_code_point(spark):
     assert (r.n_rows, r.n_columns, r.column_names) == (1, 3, ["A", "a", "b"])
 
 
-def test_label_without_broadcast_splits_hot_keys_and_keeps_rows(spark):
+def test_label_without_broadcast_keeps_rows(spark):
     hot = [(f"{i:012d}", "HOTKEY00X1" if i % 3 else None) for i in range(300)]
     cold = [(f"c{i:011d}", f"C{i:07d}0X1") for i in range(60)]
     facts = spark.createDataFrame(hot + cold + [("dup", "C00000010X1")], "record_number string, vin string")
     rows = [("HOTKEY00X", "1", "4", "9", "G")] + [(f"C{i:07d}X", "2", "", "9", "D") for i in range(0, 60, 2)]
     rows.append(("C0000000X", "3", "6", "9", "D"))
     mapping = spark.createDataFrame(rows, SCHEMA)
-    split = label(facts, mapping, max_broadcast_rows=5)
-    plain = label(facts, mapping)
-    assert sorted(map(repr, split.collect())) == sorted(map(repr, plain.collect()))
-    assert split.count() == 362
+    plain = sorted(map(repr, label(facts, mapping).collect()))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert sorted(map(repr, label(facts, mapping).collect())) == plain
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(plain) == 362
+
+
+def test_labeling_runs_no_job_before_the_join(spark):
+    mapping = spark.createDataFrame([("AAAAAAAAB", "1", "4", "9", "G")], SCHEMA)
+    spark.sparkContext.setJobGroup("label-plan", "jobs started while the plan is built")
+    try:
+        label(_facts(spark), mapping)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("label-plan")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
 def test_label_keeps_columns_with_dots_and_spaces(spark):
     # Made-up landed columns for the test, named as a raw header might name them.
     df = spark.createDataFrame([("AAAAAAAA1B", "x", "y")], "vin string, `Odometer.Reading` string, `Zip Code` string")
     mapping = spark.createDataFrame([("AAAAAAAAB", "1", "4", "9", "G")] * 3, SCHEMA)
-    for bound in (10, 1):
-        out = label(df, mapping, max_broadcast_rows=bound)
-        assert out.columns[:4] == ["vin_pattern", "vin", "Odometer.Reading", "Zip Code"]
-        assert out.count() == 3
+    out = label(df, mapping)
+    assert out.columns[:4] == ["vin_pattern", "vin", "Odometer.Reading", "Zip Code"]
+    assert out.count() == 3

@@ -64,5 +64,3 @@ DECODE_URL = "https://vpic.nhtsa.dot.gov/api/vehicles/DecodeVINValuesBatch/"
 MAX_CLEANED_FILES = 10  # part files of the cleaned table
 EXPORT_FILES = 1  # part files of the export
 PREVIEW_ROWS = 10
-# Largest dimension (in rows) that is broadcast to every task; larger ones are shuffled.
-BROADCAST_MAX_ROWS = 2_000_000

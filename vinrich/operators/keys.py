@@ -58,7 +58,6 @@ def tokens(keys: DataFrame, model_year: str = MODEL_YEAR) -> DataFrame:
 
 def batch_payloads(
     keys: DataFrame, size: int = BATCH_SIZE, buckets: int = 1, model_year: str = MODEL_YEAR,
-    at_most: int | None = None,
 ) -> DataFrame:
     """Group distinct keys into request payloads of at most ``size`` tokens.
 
@@ -66,14 +65,10 @@ def batch_payloads(
     into consecutive batches, giving exactly ceil(keys / size) requests. With more buckets each
     key goes to bucket ``pmod(xxhash64(key), buckets)`` and is numbered only within it, which
     avoids the global numbering at the cost of at most one short batch per bucket. Each batch
-    holds at most ``size`` rows, so collecting its tokens is bounded. ``at_most`` states a known
-    bound on the number of keys (a capped run); under it one task numbers them all.
+    holds at most ``size`` rows, so collecting its tokens is bounded.
     """
     k = keys.select("vin_pattern")
-    if buckets <= 1 and at_most is not None:
-        numbered = k.withColumn("pos", F.row_number().over(Window.orderBy("vin_pattern")))
-        batch_id = F.floor((F.col("pos") - 1) / size)
-    elif buckets <= 1:
+    if buckets <= 1:
         numbered = global_row_number(k, [F.col("vin_pattern")], "pos")
         batch_id = F.floor((F.col("pos") - 1) / size)
     else:

@@ -1,8 +1,8 @@
 """Attaching stored engine specifications to inspection rows.
 
 The mapping is a dimension keyed by lookup key. Labeling is a left equi-join on the key; the
-mapping is broadcast only after its row count is proven to be under a bound, otherwise Spark
-shuffles both sides and adaptive execution splits the partitions of hot keys.
+join strategy is left to Spark: a mapping whose bytes are under ``spark.sql.autoBroadcastJoinThreshold``
+is broadcast, a larger one is shuffled, and adaptive execution then splits the partitions of hot keys.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vinrich.defaults import ATTRIBUTES, BROADCAST_MAX_ROWS, MAPPING_COLUMNS
+from vinrich.defaults import ATTRIBUTES, MAPPING_COLUMNS
 from vinrich.operators.keys import vin_column
 from vinrich.functions.keys import vin_pattern
 
@@ -20,16 +20,6 @@ def quoted(name: str):
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def has_at_most(df: DataFrame, n: int) -> bool:
-    """True when ``df`` has at most ``n`` rows; reads at most n + 1 of them."""
-    return df.limit(n + 1).count() <= n
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it provably has at most ``max_rows`` rows."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
 def reduce_mapping(mapping: DataFrame) -> DataFrame:
     """One row per key: the greatest (displacement_l, cylinders, horsepower, fuel_type).
 
@@ -40,58 +30,17 @@ def reduce_mapping(mapping: DataFrame) -> DataFrame:
     return mapping.groupBy("vin_pattern").agg(best).select("vin_pattern", *[F.col("best")[a].alias(a) for a in ATTRIBUTES])
 
 
-HOT_KEY_SHARE = 0.01  # keys holding at least this share of the lines are spread over salts
-HOT_KEY_SAMPLE = 0.01  # fraction of lines sampled to find hot keys
-SALTS = 32  # tasks a hot key's lines are spread over
-
-
-def hot_keys(keyed: DataFrame, share: float = HOT_KEY_SHARE, fraction: float = HOT_KEY_SAMPLE) -> DataFrame:
-    """Keys holding at least ``share`` of a ``fraction`` sample: at most 1/share of them.
-
-    Which keys count as hot only decides how lines are spread over tasks, never the result, so
-    an estimate from a sample is enough.
-    """
-    sample = keyed.select("vin_pattern").sample(fraction=fraction, seed=17)
-    counts = sample.where(F.col("vin_pattern").isNotNull()).groupBy("vin_pattern").agg(F.count(F.lit(1)).alias("n"))
-    total = sample.select(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("n") >= F.greatest(total * share, F.lit(1))).select("vin_pattern")
-
-
-def label(df: DataFrame, mapping: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-          hot_share: float = HOT_KEY_SHARE, salts: int = SALTS) -> DataFrame:
+def label(df: DataFrame, mapping: DataFrame) -> DataFrame:
     """Left-join the mapping on each row's lookup key.
 
     Output columns: ``vin_pattern``, the input columns, then the four attributes. Attribute or
     key columns already present (a labeled table being relabeled) are replaced, never
     duplicated. Every mapping row with an equal key yields a row, so a key stored twice doubles
     its rows; reduce the mapping first to prevent that. Null keys never match.
-
-    A mapping of at most ``max_broadcast_rows`` rows is broadcast: no shuffle of the lines at
-    all. A larger one is joined by one shuffle on (key, salt): lines of hot keys (at least
-    ``hot_share`` of a sample) and of null keys get a salt from a hash of the whole line, so they
-    spread over ``salts`` tasks, and the mapping rows of hot keys are repeated once per salt;
-    all other lines keep salt 0. A streaming input is joined to a large mapping as a plain
-    stream-static join, since hot keys cannot be counted ahead of a stream.
     """
     base = df.drop(*[c for c in df.columns if c in MAPPING_COLUMNS and c != vin_column(df)])
     keyed = base.select(vin_pattern(quoted(vin_column(base))).alias("vin_pattern"), *[quoted(c) for c in base.columns])
-    dim = mapping.select(*MAPPING_COLUMNS)
-    if has_at_most(dim, max_broadcast_rows):
-        return keyed.join(F.broadcast(dim), "vin_pattern", "left")
-    if keyed.isStreaming:
-        return keyed.join(dim, "vin_pattern", "left")
-    hot = F.broadcast(hot_keys(keyed, hot_share).withColumn("__hot", F.lit(True)))
-    spread = F.pmod(F.xxhash64(*[quoted(c) for c in keyed.columns]), F.lit(salts))
-    tagged = keyed.join(hot, "vin_pattern", "left")
-    salted = tagged.withColumn(
-        "__salt", F.when(F.col("__hot") | F.col("vin_pattern").isNull(), spread).otherwise(F.lit(0)).cast("int")
-    ).drop("__hot")
-    dim_tagged = dim.join(hot, "vin_pattern", "left")
-    salt_range = F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    dim_salted = dim_tagged.select(*MAPPING_COLUMNS, F.explode(salt_range).alias("__salt"))
-    return salted.join(dim_salted, ["vin_pattern", "__salt"], "left").select(
-        "vin_pattern", *[quoted(c) for c in base.columns], *[c for c in MAPPING_COLUMNS if c != "vin_pattern"]
-    )
+    return keyed.join(mapping.select(*MAPPING_COLUMNS), "vin_pattern", "left")
 
 
 def matched(labeled: DataFrame) -> DataFrame:
@@ -108,7 +57,7 @@ def match_count(facts: DataFrame, mapping: DataFrame) -> DataFrame:
     """
     per_key = facts.groupBy(vin_pattern(vin_column(facts)).alias("vin_pattern")).agg(F.count(F.lit(1)).alias("n"))
     mult = mapping.groupBy("vin_pattern").agg(F.count(F.lit(1)).alias("m"))
-    joined = per_key.join(sized_broadcast(mult), "vin_pattern", "left")
+    joined = per_key.join(mult, "vin_pattern", "left")
     m = F.coalesce(F.col("m"), F.lit(0))
     return joined.agg(
         F.coalesce(F.sum(F.col("n") * F.greatest(m, F.lit(1))), F.lit(0)).cast("bigint").alias("n_rows"),

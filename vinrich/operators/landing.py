@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinrich.functions.time import parse_inspection_date
-from vinrich.operators.labeling import sized_broadcast
 
 
 def lines_per_file(raw: DataFrame) -> DataFrame:
@@ -39,10 +38,10 @@ def rejected_files(manifest: DataFrame, raw: DataFrame) -> DataFrame:
 def split_rejected_lines(manifest: DataFrame, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(lines of files with a rejected header, all other lines).
 
-    The rejected file names are a manifest-sized set, broadcast after a size check; lines
+    The rejected file names are a manifest-sized set; lines
     without a manifest row are kept.
     """
-    names = sized_broadcast(manifest.where(~F.col("header_ok")).select(F.col("file_name").alias("source_file")).distinct())
+    names = manifest.where(~F.col("header_ok")).select(F.col("file_name").alias("source_file")).distinct()
     return raw.join(names, "source_file", "left_semi"), raw.join(names, "source_file", "left_anti")
 
 

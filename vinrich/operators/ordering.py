@@ -1,8 +1,8 @@
 """Global row numbering without funnelling the data through one task.
 
 A window with an ORDER BY and no PARTITION BY moves every row into a single partition. Here
-the rows are range-partitioned on the order instead, numbered within each partition, and
-shifted by the row counts of the partitions before them. The range-partitioned data is
+the rows are range-partitioned and sorted on the order instead, numbered by their place in the
+partition, and shifted by the row counts of the partitions before them. The sorted data is
 checkpointed so that the numbering and the counts see exactly the same partitions, and so that
 a lost executor cannot re-draw the range boundaries half-way.
 """
@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 
 from vinrich.workspace import scratch_root
 
-_PID = "__pid"
-_LOCAL = "__local_pos"
-_OFFSET = "__offset"
-
 
 def global_row_number(
     df: DataFrame, order: Sequence[Column], name: str = "rank", partitions: int | None = None
@@ -28,38 +24,20 @@ def global_row_number(
 
     The order must be total (unique) for the numbering to be repeatable.
     """
-    spark = df.sparkSession
-    scratch_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).checkpoint(eager=True)
-    tagged = ranged.withColumn(_PID, F.spark_partition_id())
-    local = tagged.withColumn(_LOCAL, F.row_number().over(Window.partitionBy(_PID).orderBy(*order)))
-    counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
-    # One row per partition, so this single-partition window is bounded by the partition count.
-    offsets = counts.select(
-        _PID,
-        F.coalesce(
-            F.sum("__n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias(_OFFSET),
-    )
-    return (
-        local.join(F.broadcast(offsets), _PID)
-        .withColumn(name, (F.col(_OFFSET) + F.col(_LOCAL)).cast("bigint"))
-        .drop(_PID, _LOCAL, _OFFSET)
-    )
-
-
-def first_n_ranked(df: DataFrame, order: Sequence[Column], n: int | None, name: str = "rank",
-                   small_n: int = 100_000) -> DataFrame:
-    """The first ``n`` rows in ``order`` with their 1-based position (all rows when n is None/0).
-
-    A small ``n`` uses Spark's top-k (each task keeps its best n, then one merge of bounded
-    size); a large or missing ``n`` numbers every row with :func:`global_row_number`.
-    """
-    if n and n <= small_n:
-        top = df.orderBy(*order).limit(n)
-        # At most n rows reach this window, a bound fixed by the caller.
-        return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    scratch_root(df.sparkSession)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    # The id holds the partition above bit 33 and the place in the partition below it.
+    placed = ranged.sortWithinPartitions(*order).checkpoint().withColumn("__id", F.monotonically_increasing_id())
+    placed = placed.withColumn("__part", F.shiftright("__id", 33))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition, so this window and the broadcast are bounded by the partition count.
+    counts = placed.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = counts.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    position = F.col("__offset") + F.col("__id").bitwiseAND((1 << 33) - 1) + 1
+    return placed.join(F.broadcast(offsets), "__part").withColumn(name, position).drop("__id", "__part", "__offset")
+
+
+def first_n_ranked(df: DataFrame, order: Sequence[Column], n: int | None, name: str = "rank") -> DataFrame:
+    """The first ``n`` rows in ``order`` with their 1-based position (all rows when n is None/0)."""
     ranked = global_row_number(df, order, name)
     return ranked.where(F.col(name) <= n) if n else ranked

@@ -9,7 +9,7 @@ from vinrich.defaults import ATTRIBUTES, PREVIEW_ROWS
 from vinrich.functions.keys import FIRST_CODE_YEAR, YEAR_CYCLE, is_valid_key, simple_upper, vin_pattern, year_code_offset
 from vinrich.functions.time import utc_month
 from vinrich.operators.keys import vin_column
-from vinrich.operators.labeling import label, matched, sized_broadcast
+from vinrich.operators.labeling import label, matched
 from vinrich.operators.ordering import first_n_ranked
 
 
@@ -63,14 +63,14 @@ def unmatched_patterns(raw: DataFrame, mapping: DataFrame) -> DataFrame:
         .groupBy("vin_pattern")
         .agg(F.count(F.lit(1)).alias("n_rows"), F.min("landed_at").alias("first_landed_at"))
     )
-    known = sized_broadcast(mapping.select("vin_pattern").distinct())
+    known = mapping.select("vin_pattern").distinct()
     return per_key.join(known, "vin_pattern", "left_anti")
 
 
 def matched_by_fuel_type(raw: DataFrame, reduced_mapping: DataFrame) -> DataFrame:
     """Rows and distinct upper-cased VINs per fuel type of the (one-row-per-key) mapping.
 
-    Lines are labeled with the broadcast-or-salted join of :func:`label`, so a hot key never
+    Lines are labeled with the join of :func:`label`, so a hot key never
     lands in one task; the distinct count is two-level (per fuel type and vehicle first).
     """
     v = vin_column(raw)
@@ -86,7 +86,7 @@ def blank_attribute_rates(raw: DataFrame, reduced_mapping: DataFrame) -> DataFra
     Lines are counted per key first; the join and the sums then run over keys only.
     """
     per_key = _keyed(raw).groupBy("vin_pattern").agg(F.count(F.lit(1)).alias("n"))
-    hit = per_key.join(sized_broadcast(reduced_mapping), "vin_pattern")
+    hit = per_key.join(reduced_mapping, "vin_pattern")
     sums = [F.coalesce(F.sum("n"), F.lit(0)).alias("n_matched")] + [
         F.coalesce(F.sum(F.when(F.col(a) == "", F.col("n")).otherwise(0)), F.lit(0)).alias(a) for a in ATTRIBUTES
     ]
@@ -111,7 +111,7 @@ def match_rate_by_month(raw: DataFrame, mapping: DataFrame) -> DataFrame:
         .groupBy("month", "vin_pattern")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    known = sized_broadcast(mapping.select("vin_pattern").distinct().withColumn("known", F.lit(True)))
+    known = mapping.select("vin_pattern").distinct().withColumn("known", F.lit(True))
     flagged = per_key.join(known, "vin_pattern", "left")
     return (
         flagged.groupBy("month")
@@ -220,7 +220,7 @@ def match_rate_by_make(raw: DataFrame, mapping: DataFrame) -> DataFrame:
     """
     make = F.upper(F.trim(F.col("vehicle_make")))
     per_key = _keyed(raw).groupBy(make.alias("vehicle_make"), "vin_pattern").agg(F.count(F.lit(1)).alias("n"))
-    known = sized_broadcast(mapping.select("vin_pattern").distinct().withColumn("known", F.lit(True)))
+    known = mapping.select("vin_pattern").distinct().withColumn("known", F.lit(True))
     flagged = per_key.join(known, "vin_pattern", "left")
     return (
         flagged.groupBy("vehicle_make")
@@ -239,7 +239,7 @@ def results_by_engine(raw: DataFrame, reduced_mapping: DataFrame) -> DataFrame:
     one-row-per-key mapping. ``fail_rate`` is failed over all matched lines of the group.
     """
     per_key = _keyed(raw).groupBy("vin_pattern", "inspection_result").agg(F.count(F.lit(1)).alias("n"))
-    engines = sized_broadcast(reduced_mapping.select("vin_pattern", "fuel_type", "cylinders"))
+    engines = reduced_mapping.select("vin_pattern", "fuel_type", "cylinders")
 
     def n(result):
         return F.sum(F.when(F.col("inspection_result") == result, F.col("n")).otherwise(0)).cast("bigint")

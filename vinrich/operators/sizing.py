@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from vinrich.functions.keys import is_valid_key, vin_pattern
 from vinrich.operators.keys import vin_column
-from vinrich.operators.labeling import sized_broadcast
 from vinrich.operators.profiling import key_line_counts
 
 HLL_RSD = 0.01  # relative standard deviation of the sketches; 5% is five deviations away
@@ -43,7 +42,7 @@ def heavy_hitters(raw: DataFrame, threshold: float = 0.01) -> DataFrame:
 def match_rate(raw: DataFrame, mapping: DataFrame) -> DataFrame:
     """Share of lines whose key has a mapping row, from per-key counts joined to the keys."""
     per_key = raw.groupBy(vin_pattern(vin_column(raw)).alias("vin_pattern")).agg(F.count(F.lit(1)).alias("n"))
-    known = sized_broadcast(mapping.select("vin_pattern").distinct().withColumn("known", F.lit(1)))
+    known = mapping.select("vin_pattern").distinct().withColumn("known", F.lit(1))
     joined = per_key.join(known, "vin_pattern", "left")
     return joined.agg(
         (F.sum(F.when(F.col("known") == 1, F.col("n")).otherwise(0)) / F.sum("n")).alias("est_match_rate")
