@@ -35,13 +35,17 @@ def test_matches_duckdb(spark, request, which, fn, sql):
     assert_same(fn(spark, folder), duck(folder), sql)
 
 
-def test_label_split_path_matches_duckdb(spark, sf001):
+def test_label_without_broadcast_matches_duckdb(spark, sf001):
     from vinrich.operators.cleaning import cleaned
     from vinrich.operators.labeling import label
     from vinrich.sources.tables import engine_mapping, inspections
 
-    df = label(cleaned(inspections(spark, sf001)), engine_mapping(spark, sf001), max_broadcast_rows=10)
-    assert_same(df, duck(sf001), lq.LABEL_LEFT_JOIN_SQL)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = label(cleaned(inspections(spark, sf001)), engine_mapping(spark, sf001))
+        assert_same(df, duck(sf001), lq.LABEL_LEFT_JOIN_SQL)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_previews_take_input_rows(spark, sf001):
