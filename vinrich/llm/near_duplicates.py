@@ -10,8 +10,10 @@ their sets with the concentration of fully independent samples.
 Equal sets are merged first. Bands of the sketch then gather sets that may be similar. Each set is
 verified against one set of its bands, the links found are contracted to components, and only pairs of
 different components are left to compare; a group of copies thus costs about one comparison a member.
-One bit of every bin, kept in four words, sorts out pairs far below the threshold before the exact
-comparison on full sets.
+Before the exact comparison on full sets, two kinds of bits sort out pairs below the threshold. One bit
+of every bin estimates the similarity of sets of any size. Parity bits say for each of 1024 classes of
+shingles whether a set holds an odd number of them: every bit that differs stands for at least one shingle
+that only one of both sets has, so they never sort out a link.
 """
 
 from __future__ import annotations
@@ -33,9 +35,11 @@ BINS = 256
 BAND_ROWS, BANDS = 6, 42
 #: Bits of 256 that two sketches may differ in. At similarity s, 128 * (1 - s) differ on average.
 SPARE_DEVIATIONS = 5
+#: Classes of shingles with a parity bit each.
+CLASSES = 1024
 #: Times that another member leads each band before all pairs left are compared.
 TURNS = 2
-_SKETCH = "struct<n:long,set_id:binary,bands:array<long>,bits:array<long>>"
+_SKETCH = "struct<n:long,set_id:binary,bands:array<long>,bits:array<long>,parity:array<long>>"
 
 
 def shingle_set(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -80,8 +84,14 @@ def _sets(texts: pa.Array, width: int):
             yield shingle_set(hashes[a:b], width)
 
 
+def parities(items: np.ndarray) -> np.ndarray:
+    """Whether the set holds an odd number of shingles of each class, as bits."""
+    odd = np.bincount((items % _U64(CLASSES)).view(np.int64), minlength=CLASSES) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def sketch_column(text: Column, width: int) -> Column:
-    """Set size, set identity, band keys and sketch bits of each text (nothing but size 0 without words)."""
+    """Set size, set identity, band keys, sketch bits and parities of each text (nothing but size 0 without words)."""
 
     @F.arrow_udf(_SKETCH)
     def run(texts: pa.Array) -> pa.Array:
@@ -89,7 +99,7 @@ def sketch_column(text: Column, width: int) -> Column:
         rows = []
         for items in _sets(texts, width):
             if not len(items):
-                rows.append({"n": 0, "set_id": None, "bands": None, "bits": None})
+                rows.append({"n": 0, "set_id": None, "bands": None, "bits": None, "parity": None})
                 continue
             bins = mixed(sketch(items))
             keys = mixed(place + 1)
@@ -99,9 +109,10 @@ def sketch_column(text: Column, width: int) -> Column:
             rows.append({
                 "n": len(items), "set_id": both.tobytes(), "bands": keys.view(np.int64),
                 "bits": np.packbits((bins >> _U64(40) & _U64(1)).astype(bool)).view(np.int64),
+                "parity": parities(items),
             })
         return pa.array(rows, pa.struct([
-            ("n", pa.int64()), ("set_id", pa.binary()), ("bands", pa.list_(pa.int64())), ("bits", pa.list_(pa.int64()))]))
+            ("n", pa.int64()), ("set_id", pa.binary()), *((name, pa.list_(pa.int64())) for name in ("bands", "bits", "parity"))]))
 
     return run(text)
 
@@ -142,8 +153,8 @@ def components(links: DataFrame) -> DataFrame:
     return stored(found, "components")
 
 
-def _differing_bits(a: str, b: str) -> Column:
-    return reduce(add, (F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(BINS // 64)))
+def _differing_bits(name: str, size: int) -> Column:
+    return reduce(add, (F.bit_count(F.col(f"a_{name}")[k].bitwiseXOR(F.col(f"b_{name}")[k])) for k in range(size // 64)))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -156,14 +167,15 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _may_link(percent: int) -> Column:
-    """Whether two sets of different components may be similar, by their sizes and sketch bits."""
+    """Whether two sets of different components may be similar, by their sizes and bits."""
     share = percent / 100
     mean = BINS / 2 * (1 - share)
     spare = mean + SPARE_DEVIATIONS * (mean * (1 + share) / 2) ** 0.5
     return (
         (F.col("a_root") != F.col("b_root"))
         & (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
-        & (_differing_bits("a_bits", "b_bits") <= spare)
+        & (_differing_bits("bits", BINS) <= spare)
+        & ((100 + percent) * _differing_bits("parity", CLASSES) <= (100 - percent) * (F.col("a_n") + F.col("b_n")))
     )
 
 
@@ -200,7 +212,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     # A node stands for all documents of one set, named by the least hash of their texts.
     known = stored(rows.where("n > 0").groupBy("set_id").agg(
         F.min("text_hash").alias("node"), F.min("doc_id").alias("least_id"),
-        *(F.first(c).alias(c) for c in ("n", "bands", "bits"))), "nodes")
+        *(F.first(c).alias(c) for c in ("n", "bands", "bits", "parity"))), "nodes")
 
     banded = known.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("members"), F.min("node").alias("lead")).where("members > 1")
@@ -215,30 +227,37 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     links = stored(_verified(first, sets, percent), "links")
     roots = components(links)
 
-    sized = known.select("node", "n", "bits")
+    # Bands that still hold several components. Shingles that no other set left has can't be shared, which
+    # bounds a set's similarity to all others and spares most members of a loose group.
+    banded = members.select("band", "node")
+    sized = known.select("node", "n", "bits", "parity")
+    left = stored(_split(banded, sized, roots).select("node").distinct(), "left")
+    items = sets.join(left, "node", "left_semi").select("node", F.explode("items").alias("item"))
+    single = items.groupBy("item").agg(F.count("*").alias("times"), F.min("node").alias("node")).where("times = 1")
+    own = single.groupBy("node").agg(F.count("*").alias("own"))
+    sized = sized.join(left, "node").join(own, "node", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
+    sized = stored(sized.drop("own").where(F.col("common") * 100 >= percent * F.col("n")), "sized")
+
+    fields = ("node", "n", "bits", "parity", "root", "common")
     for turn in range(TURNS):
-        # Where a band still holds several components, another member leads it.
-        split = _split(members.select("band", "node"), sized, roots)
-        leads = split.groupBy("band").agg(F.min_by(F.struct("node", "n", "bits", "root"), F.xxhash64("node", F.lit(turn))).alias("lead"))
-        leads = leads.select("band", *(F.col(f"lead.{c}").alias(f"b_{c}") for c in ("node", "n", "bits", "root")))
-        met = split.select("band", *(F.col(c).alias(f"a_{c}") for c in ("node", "n", "bits", "root"))).join(leads, "band")
+        # Another member leads each band: first the one with the least of its own, which variants of one
+        # text are closest to, then any.
+        split = _split(banded, sized, roots)
+        order = F.xxhash64("node", F.lit(turn)) if turn else F.struct(-F.col("common") / F.col("n"), "node")
+        leads = split.groupBy("band").agg(F.min_by(F.struct(*fields), order).alias("lead"))
+        leads = leads.select("band", *(F.col(f"lead.{c}").alias(f"b_{c}") for c in fields))
+        met = split.select("band", *(F.col(c).alias(f"a_{c}") for c in fields)).join(leads, "band")
         nearest = met.where(_may_link(percent)).groupBy(F.col("a_node").alias("a")).agg(
-            F.min_by("b_node", F.struct(_differing_bits("a_bits", "b_bits"), "b_node")).alias("b"))
+            F.min_by("b_node", F.struct(_differing_bits("bits", BINS), "b_node")).alias("b"))
         more = stored(_verified(nearest, sets, percent), "links")
         if more.isEmpty():
             break
         links = links.union(more)
         roots = components(links)
 
-    # What is left: pairs that share a band but no component. Shingles that no other set left has can't
-    # be shared, which bounds the similarity of both sets and spares most members of a loose group.
-    split = stored(_split(members.select("band", "node"), sized, roots), "split")
-    items = sets.join(split.select("node").distinct(), "node", "left_semi").select("node", F.explode("items").alias("item"))
-    single = items.groupBy("item").agg(F.count("*").alias("times"), F.min("node").alias("node")).where("times = 1")
-    own = single.groupBy("node").agg(F.count("*").alias("own"))
-    split = split.join(own, "node", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
-    split = stored(split.where((F.col("common") * 100) >= percent * F.col("n")), "split")
-    a, b = (split.select("band", *(F.col(c).alias(f"{x}_{c}") for c in ("node", "n", "bits", "root", "common"))) for x in "ab")
+    # What is left: pairs that share a band but no component.
+    split = stored(_split(banded, sized, roots), "split")
+    a, b = (split.select("band", *(F.col(c).alias(f"{x}_{c}") for c in fields)) for x in "ab")
     enough = (100 + percent) * F.least("a_common", "b_common") >= percent * (F.col("a_n") + F.col("b_n"))
     rest = a.join(b, (a.band == b.band) & (F.col("a_node") < F.col("b_node")) & enough & _may_link(percent))
     rest = rest.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
