@@ -92,7 +92,8 @@ def with_parsed_dates(raw: DataFrame) -> DataFrame:
 
 def late_lines(raw: DataFrame, max_days: int = 30) -> DataFrame:
     """Lines that landed more than ``max_days`` whole days after the inspection took place."""
-    parsed = with_parsed_dates(raw).where(F.col("inspection_ts").isNotNull())
+    # Without a valid date there are no days, and the condition on them drops the line.
+    parsed = with_parsed_dates(raw)
     seconds = F.unix_micros(F.col("landed_at")) - F.unix_micros(F.col("inspection_ts"))
     days = F.floor(seconds / F.lit(86_400_000_000)).cast("bigint")
     return (
