@@ -27,8 +27,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    hits = decontamination.benchmark_hits(F.col("text"), read_table(spark, folder, "benchmark"))
-    return docs.where(hits.n_hit == 0)
+    return docs.where(~decontamination.leaked(F.col("text"), read_table(spark, folder, "benchmark")))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

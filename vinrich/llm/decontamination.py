@@ -131,3 +131,18 @@ def benchmark_hits(text: Column, benchmark: DataFrame, width: int = WIDTH, block
         return pa.array(found, _FOUND)
 
     return run(text)
+
+
+def leaked(text: Column, benchmark: DataFrame, width: int = WIDTH) -> Column:
+    """Whether a text gives away part of ``benchmark`` (item_id, text).
+
+    It does if it holds a window of ``width`` words. Items shorter than that, such as a one-word answer,
+    also occur in ordinary texts, so they count only if they make up most of the text.
+    """
+    n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
+    found = benchmark_hits(text, benchmark.where(n_words >= width), width).n_hit > 0
+    short = benchmark.where(n_words.between(1, width - 1))
+    if short.isEmpty():
+        return found
+    hits = benchmark_hits(text, short, width)
+    return found | (2 * hits.n_hit > hits.n_words)
