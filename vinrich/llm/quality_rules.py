@@ -8,8 +8,6 @@ each n-gram reaches a fixed threshold. All of it runs as built-in expressions.
 
 from __future__ import annotations
 
-from math import log, sqrt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from vinrich.llm.storage import stored
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOL = "[#*$%&|<>]"
-BUCKETS = 1 << 13
+BUCKETS = 1 << 18
 #: Trusted documents that the target model is fitted on, at most; drawn by a hash of their ids.
 TRUSTED = 20_000
 #: Standard deviations by which the two counts of a bucket must differ to matter.
@@ -77,23 +75,20 @@ def _repeated(name: str) -> Column:
     return F.when(F.size(F.array_distinct(name)) == F.size(name), zero).otherwise(covered.n)
 
 
-def _log_ratio(trusted: int, due: float, scale: float) -> float:
-    """0 where the counts may differ by chance, so that rare words don't speak against a document."""
-    sure = abs(trusted - due) >= DEVIATIONS * sqrt(due * (1 + scale) + 1)
-    return log(trusted + 1) - log(due + 1) if sure else 0.0
-
+def log_ratios(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """ln P(bucket | trusted) - ln P(bucket | all), from documents (doc_id, text), in columns bucket and ratio.
 
-def log_ratios(docs: DataFrame, labels: DataFrame) -> list[float]:
-    """For each bucket: ln P(bucket | trusted) - ln P(bucket | all), from documents (doc_id, text)."""
+    Buckets whose counts may differ by chance are left out, so that rare words don't speak against a document.
+    """
     chosen = labels.where("trusted").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED)
     flagged = docs.join(F.broadcast(chosen.withColumn("trusted", F.lit(1))), "doc_id", "left")
     pairs = flagged.select("trusted", words(F.col("text")).alias("w")).select("trusted", F.explode(_ngrams("w")).alias("p"))
-    counts = pairs.select("trusted", F.explode(F.array(*_buckets("p"))).alias("bucket")).groupBy("bucket")
-    # One row for each bucket at most reaches the driver.
-    found = {b: (n, t) for b, n, t in counts.agg(F.count("*"), F.count("trusted")).collect()}
-    scale = sum(t for _, t in found.values()) / max(sum(n for n, _ in found.values()), 1)
-    pairs_of = (found.get(b, (0, 0)) for b in range(BUCKETS))
-    return [_log_ratio(t, n * scale, scale) for n, t in pairs_of]
+    counts = stored(pairs.select("trusted", F.explode(F.array(*_buckets("p"))).alias("bucket")).groupBy("bucket").agg(
+        F.count("*").alias("n"), F.count("trusted").alias("n_trusted")), "buckets")
+    scale = counts.agg(F.coalesce(F.sum("n_trusted") / F.sum("n"), F.lit(0.0))).first()[0]
+    due = F.col("n") * scale
+    sure = F.abs(F.col("n_trusted") - due) >= DEVIATIONS * F.sqrt(due * (1 + scale) + 1)
+    return counts.where(sure).select("bucket", (F.log(F.col("n_trusted") + 1) - F.log(due + 1)).alias("ratio"))
 
 
 def judge(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -104,7 +99,7 @@ def judge(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> D
     rules. Repeated rows each get a row; an empty table gives an empty result; other columns of
     ``docs`` are ignored.
     """
-    ratios = log_ratios(docs, labels)
+    ratios = stored(log_ratios(docs, labels), "ratios")
     text = F.coalesce("text", F.lit(""))
     counted = docs.select(
         "doc_id", F.monotonically_increasing_id().alias("row"), words(text).alias("w"),
@@ -116,12 +111,14 @@ def judge(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> D
         F.length(F.array_join("w", "")).cast("long").alias("word_chars"), "n_symbols", "n_dup_lines",
         _repeated("runs").alias("n_repeat_words"))
     kinds = [c for c in measured.columns if c != "w"]
-    # One literal: thousands of them would slow down planning.
-    table = F.split(F.lit(" ".join(map(str, ratios))), " ").cast("array<double>")
     word, pair = _buckets("p")
+    ngrams = measured.select(*kinds, F.explode_outer(_ngrams("w")).alias("p")).select(*kinds, word.alias("word"), pair.alias("pair"))
+    # At most BUCKETS rows are sent to the workers.
+    for name in ("word", "pair"):
+        ngrams = ngrams.join(F.broadcast(ratios.select(F.col("bucket").alias(name), F.col("ratio").alias(f"{name}_ratio"))), name, "left")
     # Each task sums up its own documents, so one small row for each is shuffled.
-    total = F.sum(F.get(table, word.cast("int")) + F.get(table, pair.cast("int")))
-    scored = measured.select(*kinds, F.explode_outer(_ngrams("w")).alias("p")).groupBy(*kinds).agg(total.alias("total"))
+    total = F.sum(F.coalesce("word_ratio", F.lit(0.0)) + F.coalesce("pair_ratio", F.lit(0.0)))
+    scored = ngrams.groupBy(*kinds).agg(total.alias("total"))
     mean = F.when(F.col("n_words") > 0, F.col("total") / (2 * F.col("n_words"))).otherwise(0.0)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     verdicts = scored.drop("row").withColumns({"mean_log_ratio": mean, "base_failed": failed}).drop("total").withColumn(
