@@ -1,49 +1,80 @@
 """Scores of texts under a probabilistic suffix tree over words.
 
-Symbols are the words that make up at least ``LEAST_SHARE`` of all training tokens, the end of a text,
-and one symbol for all rarer words. A context is a run of symbols before a word. Contexts grow level by
-level: a longer one is counted only if its run is frequent enough, and enters the tree only if the words
-after it diverge from those after the context without its first symbol. A text is scored from the longest
-context of the tree that precedes each word; a rare word gets its symbol's odds times its own share of
-that symbol.
-
-The frequency bounds are shares of the training tokens, so the tree can't outgrow one over the bound
-however much text there is, and may be shared with all workers. The full vocabulary has no bound: words
-too rare for the shared table are looked up by a join.
+A context is a run of up to ``DEPTH`` words before a word. Every run of words that occurs ``LEAST_COUNT``
+times or more in training is counted, whatever the size of the corpus, so the tree grows with it. A
+context enters the tree only if the words after it diverge from those after the context without its
+first word. A text is scored from the longest context of the tree that precedes each word.
+
+The tree is a stored table, and is built and looked up by joins. What a longer context changes in the
+odds of a word depends on the run of both alone, so a text's score is the sum of one value for each run
+in it. Two things of fixed size are shared with all workers to save joins, and never change a result: the
+values of the most frequent runs, and a bitmap that rules out most runs that aren't in a table.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vinrich.llm.storage import stored
-from vinrich.llm.words import slices, word_hashes
+from vinrich.llm import storage
+from vinrich.llm.words import mixed, slices, word_hashes
 
 _U64 = np.uint64
-#: Shares of all training tokens: of a word whose count is shared with all workers, of a word with its
-#: own symbol, of a context, and of a context with the word after it.
-SHARED_SHARE, LEAST_SHARE, CONTEXT_SHARE, PAIR_SHARE = 5e-7, 2e-5, 1e-4, 2e-6
-DEPTH = 2
+#: Occurrences in training from which a run of two words or more is kept.
+LEAST_COUNT = 4
+#: Words in a context, at most.
+DEPTH = 4
 #: Least information, in bits over all its occurrences, that a context must add to its suffix.
 LEAST_GAIN = 50.0
 #: Pseudo-count of unseen words after a context.
 PRIOR = 5.0
-END = _U64(0x5BD1E9955BD1E995)
+#: Runs whose values are shared with all workers, at most; the others are looked up by a join.
+SHARED = 1 << 18
+#: Bits of a key that choose its place in a bitmap.
+PLACE_BITS = 26
+#: Keys that a task gathers before it counts them.
+GATHERED = 1 << 21
+START, END = _U64(0x2545F4914F6CDD1D), _U64(0x5BD1E9955BD1E995)
 
 
-def tokens(texts: pa.Array):
-    """For each slice: the first text, token hashes, and where each text's tokens begin.
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """As in :mod:`vinrich.llm.storage`, and drop the shuffle files of ``df`` once it is written.
 
-    Tokens are the words of a text and then its end.
+    Each count of runs shuffles more than the texts themselves take, and Spark would keep them all.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name, None)
+    conf.set(name, "true")
+    try:
+        return storage.stored(df, purpose)
+    finally:
+        conf.unset(name) if before is None else conf.set(name, before)
+
+
+def tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each slice: token hashes, and where each text's tokens begin.
+
+    Tokens are the start of a text, its words and its end.
     """
     for first, last, data, ends in slices(texts):
         hashes, begins = word_hashes(data, ends)
-        yield first, np.insert(hashes, begins[1:], END), begins + np.arange(last - first + 1)
+        marks = np.tile(np.array([START, END]), last - first)
+        yield np.insert(hashes, np.repeat(begins, 2)[1:-1], marks), begins + 2 * np.arange(last - first + 1)
+
+
+def runs(hashes: np.ndarray, begins: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length from 1: the key of the run that ends at each token, and whether it lies in one text."""
+    place = np.arange(len(hashes)) - np.repeat(begins[:-1], np.diff(begins))
+    keys = hashes
+    yield keys, place >= 0
+    for length in range(2, longest + 1):
+        keys = np.concatenate([keys[:1], mixed(keys[:-1] * _U64(3) + hashes[1:])])
+        yield keys, place >= length - 1
 
 
 def held_out() -> Column:
@@ -51,155 +82,155 @@ def held_out() -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
 
 
-def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of ``values`` in a sorted table, and whether they are there."""
-    if not len(table):
-        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
-    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
-    return at, table[at] == values
-
-
-@dataclass
-class Level:
-    """Contexts of one length. Codes are symbols in base ``radix``, the last one lowest."""
-
-    contexts: np.ndarray
-    backoff: np.ndarray
-    pairs: np.ndarray
-    logp: np.ndarray
-
-
-@dataclass
-class Tree:
-    """What scoring needs in each worker."""
-
-    total: int
-    distinct: int
-    words: np.ndarray
-    counts: np.ndarray
-    symbols: np.ndarray
-    levels: list[Level] = field(default_factory=list)
-    #: Log odds of each symbol without a context; the last but one is the rare word, the last a text's start.
-    root: np.ndarray = None
-    #: Contexts that are frequent enough to be extended, for each length.
-    frequent: list[np.ndarray] = field(default_factory=list)
-
-    @property
-    def radix(self) -> int:
-        return len(self.symbols) + 2
-
-    def base(self, counts: np.ndarray) -> np.ndarray:
-        """log10 of the smoothed shares of words with these counts."""
-        return np.log10((counts + 0.1) / (self.total + 0.1 * (self.distinct + 1)))
-
-    def coded(self, hashes: np.ndarray) -> np.ndarray:
-        at, known = _find(self.symbols, hashes)
-        return np.where(known, at, self.radix - 2)
-
-    def context(self, codes: np.ndarray, begins: np.ndarray, length: int) -> np.ndarray:
-        """Code of the ``length`` symbols before each token; places before a text hold its start symbol."""
-        out = np.zeros(len(codes), np.int64)
-        place = np.arange(len(codes)) - np.repeat(begins[:-1], np.diff(begins))
-        for k in range(length, 0, -1):
-            before = np.full(len(codes), self.radix - 1)
-            before[k:] = np.where(place[k:] >= k, codes[: max(len(codes) - k, 0)], self.radix - 1)
-            out = out * self.radix + before
-        return out
-
-    def symbol_scores(self, codes: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        """log10 odds of each symbol after its longest context in the tree."""
-        score = self.root[codes]
-        for length, level in enumerate(self.levels, 1):
-            context = self.context(codes, begins, length)
-            at, known = _find(level.contexts, context)
-            pair, seen = _find(level.pairs, context * self.radix + codes)
-            if len(level.contexts):
-                score = np.where(known, level.backoff[at] + score, score)
-            if len(level.pairs):
-                score = np.where(known & seen, level.logp[pair], score)
-        return score
-
-
-def _counted(texts: DataFrame, keys) -> DataFrame:
-    """Count what ``keys`` draws from the tokens of each slice. Memory is bounded by a slice."""
+def bitmap(table: DataFrame) -> np.ndarray:
+    """Bits that are set for each key of ``table``. Its size is fixed, so other keys may find theirs set too."""
+    place = F.shiftrightunsigned("key", 64 - PLACE_BITS)
+    bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
+    found = table.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    out = np.zeros(1 << (PLACE_BITS - 6), np.int64)
+    out[found.column("at").to_numpy()] = found.column("bits").to_numpy()
+    return out.view(_U64)
+
+
+def _maybe(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """False for keys that are surely not in the table of a bitmap."""
+    place = keys >> _U64(64 - PLACE_BITS)
+    return (bits[place >> _U64(6)] >> (place & _U64(63)) & _U64(1)).astype(bool)
+
+
+def _gathered(texts: DataFrame, draw: Callable, shape: Callable, schema: str) -> DataFrame:
+    """``shape`` of the columns that ``draw`` takes from the tokens of each slice, many slices at a time."""
+    names = [c.split()[0] for c in schema.split(", ")]
+
+    def batch_of(parts):
+        columns = shape(*map(np.concatenate, zip(*parts)))
+        return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names)
 
     def run(batches):
+        parts, size = [], 0
         for batch in batches:
-            for _, hashes, begins in tokens(batch.column(0)):
-                values, n = np.unique(keys(hashes, begins), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], ["key", "n"])
+            for hashes, begins in tokens(batch.column(0)):
+                for columns in draw(hashes, begins):
+                    parts.append(columns)
+                    size += len(columns[0])
+                if size >= GATHERED:
+                    yield batch_of(parts)
+                    parts, size = [], 0
+        if parts:
+            yield batch_of(parts)
+
+    return texts.mapInArrow(run, schema)
 
-    return texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
+def _counted(texts: DataFrame, shortest: int, longest: int, shorter: DataFrame | None = None) -> DataFrame:
+    """Occurrences of all runs of these lengths.
 
-def _arrays(df: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Keys in order, and their counts. Only for tables bounded by a share of all tokens."""
-    table = df.select("key", "n").toArrow()
-    keys, n = (table.column(c).to_numpy() for c in ("key", "n"))
+    ``shorter`` holds the frequent runs of one word less than ``shortest``. A run can't be frequent unless
+    all of those in it are, so most others aren't counted.
+    """
+    shared = None if shorter is None else texts.sparkSession.sparkContext.broadcast(bitmap(shorter))
+
+    def draw(hashes, begins):
+        for length, (keys, inside) in enumerate(runs(hashes, begins, longest), 1):
+            if length >= shortest:
+                likely = inside if length == 1 else inside & likely & np.concatenate([[False], likely[:-1]])
+                yield (keys[likely],)
+            elif length == shortest - 1:
+                likely = inside & _maybe(shared.value, keys)
+
+    counted = _gathered(texts, draw, lambda keys: np.unique(keys, return_counts=True), "key long, n long")
+    return counted.groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _linked(texts: DataFrame, frequent: DataFrame, longest: int) -> DataFrame:
+    """Frequent runs of two words or more with their length, their context (all but the last word) and their
+    suffix (all but the first)."""
+    shared = texts.sparkSession.sparkContext.broadcast(bitmap(frequent))
+
+    def draw(hashes, begins):
+        before = hashes
+        for length, (keys, inside) in enumerate(runs(hashes, begins, longest), 1):
+            if length > 1:
+                at = np.flatnonzero(inside & _maybe(shared.value, keys))
+                yield keys[at], np.full(len(at), length), before[at - 1], before[at]
+            before = keys
+
+    def distinct(keys, *others):
+        keys, at = np.unique(keys, return_index=True)
+        return keys, *(x[at] for x in others)
+
+    links = _gathered(texts, draw, distinct, "key long, length long, context long, suffix long")
+    return links.groupBy("key").agg(*(F.min(c).alias(c) for c in ("length", "context", "suffix"))).join(frequent, "key")
+
+
+def _level(runs_of: DataFrame, odds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Runs of one length with their odds, and the contexts that stay.
+
+    ``odds`` has the log10 odds of the last word of each run that is one word shorter.
+    """
+    p = F.col("n") / (F.col("size") + PRIOR)
+    lower = odds.select(F.col("key").alias("suffix"), F.col("odds").alias("lower"))
+    level = stored(runs_of.join(lower, "suffix").select("key", "context", "n", "size", "lower", F.log10(p).alias("own")), "level")
+    sums = level.groupBy("context").agg(
+        F.max("size").alias("size"), F.sum("n").alias("listed_n"), F.sum(F.pow(F.lit(10.0), "own")).alias("listed"),
+        F.sum(F.pow(F.lit(10.0), "lower")).alias("below"), F.sum(F.col("n") * (F.col("own") - F.col("lower"))).alias("gain"))
+    rest = lambda c: F.greatest(1 - F.col(c), F.lit(1e-12))
+    backoff = F.log10(rest("listed") / rest("below"))
+    gain = (F.col("gain") + (F.col("size") - F.col("listed_n")) * F.col("backoff")) * float(np.log2(10))
+    contexts = stored(sums.withColumn("backoff", backoff).where(gain >= LEAST_GAIN).select("context", "size", "backoff"), "contexts")
+    return level.join(contexts.drop("size"), "context", "left"), contexts
+
+
+def fit(texts: DataFrame, depth: int = DEPTH) -> tuple[DataFrame, int, float]:
+    """The tree of all ``texts`` (one column), their number of tokens, and the log10 odds of an unseen word.
+
+    The tree is a stored table: the key of each run, its occurrences n, whether it is a known word (1 or 0), and
+    what it adds to the score under word shares alone (base) and under the tree (value).
+    """
+    start = int(START.view(np.int64))
+    vocabulary = stored(_counted(texts, 1, 1), "vocabulary")
+    total, distinct = vocabulary.where(F.col("key") != start).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    unseen = float(np.log10(0.1 / (total + 0.1 * (distinct + 1))))
+    often = F.col("n") >= LEAST_COUNT
+    is_word = F.col("key") != start
+    above = F.when(is_word, F.log10((F.col("n") + 0.1) / 0.1)).otherwise(0.0)
+    parts = [vocabulary.select("key", "n", is_word.cast("long").alias("known"), above.alias("base"), above.alias("value"))]
+    if depth and total:
+        pairs = stored(_counted(texts, 2, 2, vocabulary.where(often)).where(often), "pairs")
+        frequent = pairs
+        if depth > 1:
+            frequent = pairs.union(stored(_counted(texts, 3, depth + 1, pairs).where(often), "runs"))
+        sizes = vocabulary.union(frequent).select(F.col("key").alias("context"), F.col("n").alias("size"))
+        links = stored(_linked(texts, frequent, depth + 1).join(sizes, "context"), "links")
+        odds = vocabulary.select("key", (above + unseen).alias("odds"))
+        added = lambda df, key, n, value: df.select(
+            F.col(key).alias("key"), F.col(n).alias("n"), F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"), value.alias("value"))
+        for length in range(2, depth + 2):
+            level, contexts = _level(links.where(F.col("length") == length), odds)
+            parts.append(added(contexts, "context", "size", F.col("backoff")))
+            parts.append(added(level.where("backoff is not null"), "key", "n", F.col("own") - F.col("lower") - F.col("backoff")))
+            odds = level.select("key", F.when(F.col("backoff").isNull(), F.col("lower")).otherwise(F.col("own")).alias("odds"))
+            odds = stored(odds, "odds") if length <= depth else odds
+    tree = reduce(DataFrame.union, parts).groupBy("key").agg(
+        F.max("n").alias("n"), *(F.sum(c).alias(c) for c in ("known", "base", "value")))
+    return stored(tree, "tree"), total, unseen
+
+
+def _most_frequent(tree: DataFrame) -> tuple[np.ndarray, ...]:
+    """Keys in order, known, base and value of the most frequent runs: ``SHARED`` at most."""
+    step = F.floor(F.log2("n") * 8)
+    least, size = float("inf"), 0
+    # One row for each eighth of a doubling reaches the driver.
+    for at, n in sorted(tree.groupBy(step).count().collect(), reverse=True):
+        size += n
+        if size > SHARED:
+            break
+        least = at
+    table = tree.where(step >= F.lit(least)).select("key", "known", "base", "value").toArrow()
+    keys, *others = (table.column(c).to_numpy() for c in table.column_names)
+    keys = keys.view(_U64)
     order = np.argsort(keys)
-    return keys[order], n[order]
-
-
-def _grow(tree: Tree, texts: DataFrame, length: int) -> None:
-    """Add the contexts of one more symbol."""
-    shared = texts.sparkSession.sparkContext.broadcast(tree)
-
-    def keys(hashes, begins):
-        t = shared.value
-        codes = t.coded(hashes)
-        context = t.context(codes, begins, length)
-        if length > 1:
-            kept = _find(t.frequent[-1], context // t.radix)[1] & _find(t.frequent[-1], context % t.radix ** (length - 1))[1]
-            context, codes = context[kept], codes[kept]
-        return context * t.radix + codes
-
-    counted = stored(_counted(texts, keys), "pairs")
-    sizes = counted.groupBy((F.floor(F.col("key") / tree.radix)).alias("key")).agg(F.sum("n").alias("n"))
-    contexts, size = _arrays(sizes.where(F.col("n") >= CONTEXT_SHARE * tree.total))
-    pairs, n = _arrays(counted.where(F.col("n") >= PAIR_SHARE * tree.total))
-    at, known = _find(contexts, pairs // tree.radix)
-    pairs, n, at = pairs[known], n[known], at[known]
-    # The parent of a context is the same without its first symbol.
-    codes, parents = pairs % tree.radix, contexts % tree.radix ** (length - 1)
-    lower = 10.0 ** _after(tree, parents[at], codes, length - 1)
-    p = n / (size[at] + PRIOR)
-    listed, below = (np.bincount(at, x, len(contexts)) for x in (p, lower))
-    backoff = np.log10(np.maximum(1 - listed, 1e-12) / np.maximum(1 - below, 1e-12))
-    gain = np.bincount(at, n * np.log2(p / lower), len(contexts))
-    gain += (size - np.bincount(at, n, len(contexts))) * backoff * np.log2(10)
-    tree.frequent.append(contexts)
-    kept = gain >= LEAST_GAIN
-    tree.levels.append(Level(contexts[kept], backoff[kept], pairs[kept[at]], np.log10(p[kept[at]])))
-
-
-def _after(tree: Tree, context: np.ndarray, codes: np.ndarray, length: int) -> np.ndarray:
-    """log10 odds of symbols after given contexts of ``length`` symbols."""
-    score = tree.root[codes]
-    for k, level in enumerate(tree.levels[:length], 1):
-        suffix = context % tree.radix ** k
-        at, known = _find(level.contexts, suffix)
-        pair, seen = _find(level.pairs, suffix * tree.radix + codes)
-        if len(level.contexts):
-            score = np.where(known, level.backoff[at] + score, score)
-        if len(level.pairs):
-            score = np.where(known & seen, level.logp[pair], score)
-    return score
-
-
-def fit(texts: DataFrame, depth: int = DEPTH) -> tuple[Tree, DataFrame]:
-    """The tree of all ``texts`` (one column), and the stored counts of their full vocabulary."""
-    vocabulary = stored(_counted(texts, lambda hashes, _: hashes), "vocabulary")
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    keys, counts = _arrays(vocabulary.where(F.col("n") >= SHARED_SHARE * total))
-    order = np.argsort(keys.view(_U64))
-    words, counts = keys.view(_U64)[order], counts[order]
-    tree = Tree(total, distinct, words, counts, words[counts >= LEAST_SHARE * total])
-    own = counts[counts >= LEAST_SHARE * total]
-    n = np.concatenate([own, [total - own.sum(), 0]]) + 0.1
-    tree.root = np.log10(n / n.sum())
-    for length in range(1, depth + 1 if total else 1):
-        _grow(tree, texts, length)
-    return tree, vocabulary
+    return keys[order], *(x[order] for x in others)
 
 
 def score(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
@@ -210,38 +241,40 @@ def score(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
     is empty and has one token, its end. Repeated rows each get a row. Without training documents all
     words are unknown. An empty table gives an empty result; other columns of ``docs`` are ignored.
     """
-    tree, vocabulary = fit(docs.where(~held_out()).select("text"), depth)
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
+    tree, total, unseen = fit(docs.where(~held_out()).select("text"), depth)
+    sc = docs.sparkSession.sparkContext
+    shared = sc.broadcast((_most_frequent(tree), bitmap(tree)))
 
-    @F.arrow_udf("struct<n_tokens:long,n_known:long,base:double,score:double,rare:array<long>>")
+    @F.arrow_udf("struct<n_tokens:long,known:long,base:double,value:double,others:array<long>>")
     def run(texts: pa.Array) -> pa.Array:
-        t = shared.value
-        rare_symbol = t.radix - 2
+        (table, *columns), bits = shared.value
         parts = []
-        for _, hashes, begins in tokens(texts):
-            at, known = _find(t.words, hashes)
-            base = np.where(known, t.base(t.counts[at]) if len(t.words) else 0.0, 0.0)
-            codes = t.coded(hashes)
-            # A rare word's share of its symbol is its base odds over the symbol's.
-            word = t.symbol_scores(codes, begins) + np.where(codes == rare_symbol, base - t.root[rare_symbol], 0.0)
-            sums = (np.add.reduceat(x, begins[:-1]) for x in (known.astype(np.int64), base, word))
-            unknown = np.concatenate([[0], np.cumsum(~known)])[begins]
-            parts.append((np.diff(begins), *sums, np.diff(unknown), hashes[~known].view(np.int64)))
-        n, known, base, word, unknown, rare = map(np.concatenate, zip(*parts))
-        offsets = np.concatenate([[0], np.cumsum(unknown)]).astype(np.int32)
+        for hashes, begins in tokens(texts):
+            n = len(begins) - 1
+            owner = np.repeat(np.arange(n), np.diff(begins))
+            found = [(keys[at], owner[at]) for keys, inside in runs(hashes, begins, depth + 1)
+                     if len(at := np.flatnonzero(inside & _maybe(bits, keys)))]
+            keys, owner = map(np.concatenate, zip((hashes[:0], owner[:0]), *found))
+            at = np.minimum(np.searchsorted(table, keys), max(len(table) - 1, 0))
+            here = table[at] == keys if len(table) else np.zeros(len(keys), bool)
+            sums = [np.bincount(owner[here], c[at[here]], n) for c in columns]
+            # The rest goes by text, to be looked up by a join.
+            order = np.argsort(owner[~here], kind="stable")
+            parts.append((np.diff(begins) - 1, *sums, np.bincount(owner[~here], minlength=n), keys[~here][order].view(np.int64)))
+        n, known, base, value, others, keys = map(np.concatenate, zip(*parts))
+        offsets = np.concatenate([[0], np.cumsum(others)]).astype(np.int32)
         return pa.StructArray.from_arrays(
-            [pa.array(n), pa.array(known), pa.array(base), pa.array(word), pa.ListArray.from_arrays(offsets, pa.array(rare))],
-            ["n_tokens", "n_known", "base", "score", "rare"])
+            [pa.array(n), pa.array(known.astype(np.int64)), pa.array(base), pa.array(value), pa.ListArray.from_arrays(offsets, pa.array(keys))],
+            ["n_tokens", "known", "base", "value", "others"])
 
     first = stored(docs.select(
         "doc_id", held_out().alias("held_out"), F.monotonically_increasing_id().alias("row"), run(F.col("text")).alias("s"),
     ).select("doc_id", "held_out", "row", "s.*"), "scores")
-    smooth = F.lit(float(tree.total + 0.1 * (tree.distinct + 1)))
-    looked_up = first.select("row", F.explode("rare").alias("key")).join(vocabulary, "key", "left")
-    rare = looked_up.groupBy("row").agg(
-        F.count("n").alias("more"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.1) / smooth)).alias("rest"))
-    rest = F.coalesce("rest", F.lit(0.0))
-    return first.join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(tree.total).cast("long").alias("train_tokens"), (F.col("base") + rest).alias("base_score"),
-        (F.col("score") + rest).alias("score"))
+    names = ("known", "base", "value")
+    looked_up = first.select("row", F.explode("others").alias("key")).join(tree, "key")
+    more = looked_up.groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in names))
+    known, base, value = (F.col(c) + F.coalesce(f"more_{c}", F.lit(0)) for c in names)
+    least = F.col("n_tokens") * unseen
+    return first.join(more, "row", "left").select(
+        "doc_id", "held_out", "n_tokens", known.alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        (least + base).alias("base_score"), (least + value).alias("score"))
