@@ -29,8 +29,9 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U64(31))
 
 
-#: A 64-bit value for each byte, equal for both cases of a letter.
+#: A 64-bit value for each byte, equal for both cases of a letter, and one that tells them apart.
 _VALUE = mixed(_LOWER.astype(_U64) + _U64(1))
+_EXACT = mixed(_BYTES.astype(_U64) + _U64(1))
 
 
 class _Powers:
@@ -68,8 +69,11 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int
         first = last
 
 
-def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a slice, and where each text's words begin (one more entry than texts)."""
+def word_hashes(data: np.ndarray, ends: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a slice, and where each text's words begin (one more entry than texts).
+
+    Without ``lower``, words that differ in case have different hashes.
+    """
     n = len(data)
     word = np.zeros(n + 2, bool)
     word[1:-1] = ~_IS_SPACE[data]
@@ -82,7 +86,7 @@ def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     start, end = np.flatnonzero(begins), np.flatnonzero(finishes)
     up, down = _POWERS.upto(n + 1)
     sums = np.zeros(n + 1, _U64)
-    np.cumsum(_VALUE[data] * up[:n], out=sums[1:])
+    np.cumsum((_VALUE if lower else _EXACT)[data] * up[:n], out=sums[1:])
     return mixed((sums[end] - sums[start]) * down[start]), np.searchsorted(start, ends)
 
 
