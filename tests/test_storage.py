@@ -47,8 +47,31 @@ def test_csv_source_file_from_name_or_folder(spark, tmp_path):
 def test_csv_with_reordered_header_never_swaps_values(spark, tmp_path):
     folder = _csv(tmp_path, "record_number,vin\n1,V1\n", "a.csv")
     _csv(tmp_path, "vin,record_number\nV2,2\n", "b.csv")
-    with pytest.raises(Exception, match="header"):
-        read_landed_csv(spark, folder).collect()
+    got = read_landed_csv(spark, folder)
+    assert sorted((r.record_number, r.vin) for r in got.collect()) == [("1", "V1"), ("2", "V2")]
+
+
+def test_convert_matches_columns_by_name(spark, tmp_path):
+    # Made-up files: reordered, spelled otherwise, lacking a column, without lines, and one with a repeated column.
+    files = {
+        "a.csv": "record_number,vin,nyma,zip_code\n001,V1,n,09001\n001,V1,n,09001\n",
+        "b [x]%20.csv": "zip_code,nyma,vin,record_number\n00002,n,\" V,2\",2\n",
+        "c.csv": "\ufeffRECORD NUMBER,VIN,NYMA\n3,V3,n\n",
+        "d.csv": "record_number,vin,nyma,zip_code\n",
+        "e.csv": "vin,Record-Number,zip_code,ZIP CODE\nV5,5,,7\n"}
+    for name, text in files.items():
+        folder = _csv(tmp_path, text, name)
+    out = str(tmp_path / "cleaned")
+    for _ in range(2):
+        conv = flows.convert_mixed_headers(spark, folder, out)
+    assert conv.table.columns == ["source_file", "record_number", "vin", "zip_code"]
+    assert sorted(tuple(r) for r in conv.table.collect()) == [
+        ("a.csv", "001", "V1", "09001"), ("a.csv", "001", "V1", "09001"), ("b [x]%20.csv", "2", " V,2", "00002"),
+        ("c.csv", "3", "V3", None), ("e.csv", "5", "V5", "7")]
+    assert {r.source_file: r.missing for r in conv.missing.collect()} == {"c.csv": ["zip_code"]}
+    fixed = flows.convert_mixed_headers(spark, folder, out, ["vin", "odometer"])
+    assert fixed.table.columns == ["source_file", "vin", "odometer"]
+    assert fixed.missing.count() == 5 and fixed.table.where("odometer is not null").count() == 0
 
 
 def test_source_file_keeps_plus_signs(spark, tmp_path):

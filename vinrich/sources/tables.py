@@ -34,6 +34,11 @@ def lookup_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "lookup_log")
 
 
+def lookup_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches that each lookup run planned, sent or not."""
+    return read_table(spark, folder, "lookup_batches")
+
+
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Manifest of landed inspection files."""
     return read_table(spark, folder, "landed_files")
