@@ -86,7 +86,7 @@ def main(argv: list[str] | None = None) -> int:
             print("no key was answered; the stored mapping is unchanged", file=sys.stderr)
             return 1
     elif args.command == "export":
-        out = flows.export_labeled(spark.read.parquet(args.cleaned), spark.read.parquet(args.mapping), args.export,
+        out = flows.export_labeled(spark.read.parquet(args.cleaned), flows.current_mapping(spark, args.mapping), args.export,
                                    _files(args.files))
         print(f"{out.count()} matched rows written to {args.export}")
     else:

@@ -1,7 +1,8 @@
 """Looking keys up in the decode service, on the executors, with a durable request log.
 
-A decoder turns request batches (batch_id, attempt, payload) into request-log rows: request_id,
-batch_id, attempt, payload, sent_at, http_status, body and elapsed_ms. Two decoders exist:
+A decoder has a method ``respond(batches, run_id)`` that turns request batches (batch_id, attempt, payload)
+into request-log rows: request_id, batch_id, attempt, payload, sent_at, http_status, body and elapsed_ms. It may
+have an attribute ``save_every``, the requests after which responses are saved. Two decoders exist:
 
 * :class:`HttpDecoder` posts each payload to the remote service from a Python worker
   (``mapInPandas``). ``concurrency`` bounds how many requests are in flight cluster-wide.
@@ -173,7 +174,8 @@ def run_lookup(batches: DataFrame, decoder, log_path: str, max_attempts: int = 1
     staged = new_folder(spark, "requests")
     batches.select("batch_id", "payload").write.parquet(staged)
     requests = spark.read.parquet(staged)
-    parts = max(1, math.ceil(requests.count() / decoder.save_every)) if decoder.save_every else 1
+    save_every = getattr(decoder, "save_every", None)
+    parts = max(1, math.ceil(requests.count() / save_every)) if save_every else 1
     for attempt in range(1, max_attempts + 1):
         tried = with_outcome(run_log(spark, log_path, run_id)).groupBy("batch_id").agg(
             F.max("attempt").alias("last"), F.max("ok").alias("answered"))

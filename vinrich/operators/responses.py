@@ -71,20 +71,21 @@ def with_result_pattern(items: DataFrame) -> DataFrame:
     return items.withColumn("vin_pattern", vin_pattern(F.col("VIN")))
 
 
-def normalized_items(valid: DataFrame, fields: dict[str, str] = RESPONSE_FIELDS) -> DataFrame:
-    """Valid items in the mapping's form: key plus four attributes, '' where unknown."""
+def normalized_items(valid: DataFrame, fields: dict[str, str] = RESPONSE_FIELDS,
+                     keep: tuple[str, ...] = ("request_id", "item_pos")) -> DataFrame:
+    """Valid items in the mapping's form: the columns to ``keep``, key and four attributes, '' where unknown."""
     return valid.select(
-        "request_id",
-        "item_pos",
+        *keep,
         vin_pattern(F.col("VIN")).alias("vin_pattern"),
         *[F.coalesce(F.col(src), F.lit("")).alias(dst) for dst, src in fields.items()],
     )
 
 
-def answered_items(log: DataFrame, fields: dict[str, str] = RESPONSE_FIELDS) -> DataFrame:
+def answered_items(log: DataFrame, fields: dict[str, str] = RESPONSE_FIELDS,
+                   keep: tuple[str, ...] = ("request_id", "item_pos")) -> DataFrame:
     """Normalized valid items of successful requests (status 200, complete JSON object)."""
     ok = with_outcome(log).where(F.col("ok"))
-    return normalized_items(valid_items(result_items(ok, fields)), fields)
+    return normalized_items(valid_items(result_items(ok, fields)), fields, keep)
 
 
 def mapping_from_log(log: DataFrame, fields: dict[str, str] = RESPONSE_FIELDS) -> DataFrame:

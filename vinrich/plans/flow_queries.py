@@ -15,10 +15,11 @@ from vinrich.operators.lookup import CatalogDecoder
 from vinrich.operators.responses import batch_outcomes
 from vinrich.plans import flows
 from vinrich.plans.key_queries import KEY_SQL, VALID_KEYS_SQL
-from vinrich.plans.label_queries import FILTER_MATCHED_SQL, REDUCED_MAPPING_SQL, _labeled_sql
-from vinrich.plans import landing_queries, response_queries
+from vinrich.plans.label_queries import FILTER_MATCHED_SQL, REDUCED_MAPPING_SQL, labeled_sql
+from vinrich.plans import landing_queries, response_queries, run_queries, vehicle_queries
 from vinrich.sources.mapping_store import MappingStore
-from vinrich.sources.tables import decoder_catalog, engine_mapping, inspections, landed_files, lookup_log
+from vinrich.sources.tables import decoder_catalog, engine_mapping, inspections, landed_files, lookup_batches, lookup_log
+from vinrich.sources.versioned import VersionedTable
 from vinrich.workspace import new_folder
 
 
@@ -32,7 +33,7 @@ def _or_empty(spark: SparkSession, df: DataFrame | None) -> DataFrame:
     return spark.createDataFrame([], ", ".join(f"{c} string" for c in MAPPING_COLUMNS))
 
 
-def _catalog_answers_sql(keys_sql: str) -> str:
+def catalog_answers_sql(keys_sql: str) -> str:
     """The mapping a catalog lookup of ``keys_sql`` yields: greatest tuple per answered key."""
     return f"""
 SELECT DISTINCT ON (k.vin_pattern) k.vin_pattern, coalesce(c.displacement_l, '') AS displacement_l,
@@ -59,7 +60,7 @@ def build_mapping(spark: SparkSession, folder: str, limit: int | None = None) ->
     return _or_empty(spark, run.mapping)
 
 
-BUILD_MAPPING_SQL = _catalog_answers_sql(VALID_KEYS_SQL)
+BUILD_MAPPING_SQL = catalog_answers_sql(VALID_KEYS_SQL)
 
 
 def sample_map_label(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +74,7 @@ SELECT DISTINCT {KEY_SQL} AS vin_pattern FROM inspection_raw
 WHERE CAST(concat('0x', substr(md5('{SAMPLE_SEED}:' || record_number), 1, 8)) AS BIGINT) % 10000
       < {int(SAMPLE_FRACTION * 10000)} AND length({KEY_SQL}) = 9
 """
-SAMPLE_MAP_LABEL_SQL = _labeled_sql(_catalog_answers_sql(_SAMPLED_KEYS_SQL))
+SAMPLE_MAP_LABEL_SQL = labeled_sql(catalog_answers_sql(_SAMPLED_KEYS_SQL))
 
 
 def incremental_mapping_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +89,7 @@ INCREMENTAL_MAPPING_UPSERT_SQL = f"""
 WITH stored AS ({REDUCED_MAPPING_SQL})
 SELECT * FROM stored
 UNION ALL
-SELECT * FROM ({_catalog_answers_sql(f"SELECT vin_pattern FROM ({VALID_KEYS_SQL}) v WHERE vin_pattern NOT IN (SELECT vin_pattern FROM engine_mapping)")}) n
+SELECT * FROM ({catalog_answers_sql(f"SELECT vin_pattern FROM ({VALID_KEYS_SQL}) v WHERE vin_pattern NOT IN (SELECT vin_pattern FROM engine_mapping)")}) n
 """
 
 
@@ -145,3 +146,21 @@ def retry_failed_batches(spark: SparkSession, folder: str, max_attempts: int = 3
         lookup_log(spark, folder), _decoder(spark, folder), new_folder(spark, "lookup-log"), max_attempts
     )
     return batch_outcomes(combined)
+
+
+def vehicle_register(spark: SparkSession, folder: str) -> DataFrame:
+    """The register of vehicles, stored as the newest version of its table."""
+    return VersionedTable(spark, new_folder(spark, "vehicle-register")).write(vehicle_queries.vehicle_register(spark, folder))
+
+
+VEHICLE_REGISTER_SQL = vehicle_queries.VEHICLE_REGISTER_SQL
+
+
+def resume_lookup_run(spark: SparkSession, folder: str) -> DataFrame:
+    """All stopped lookup runs are finished; every run's complete mapping."""
+    base = new_folder(spark, "resumed-runs")
+    return flows.resume_lookup_runs(
+        lookup_batches(spark, folder), lookup_log(spark, folder), _decoder(spark, folder), f"{base}/log", VersionedTable(spark, f"{base}/mappings"), "resume")
+
+
+RESUME_LOOKUP_RUN_SQL = run_queries.RESUME_LOOKUP_RUN_SQL

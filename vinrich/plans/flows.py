@@ -8,12 +8,14 @@ recomputing them, and the lineage of every later step starts at a durable table.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinrich.defaults import (
+    ATTRIBUTES,
     BATCH_SIZE,
     EXPORT_FILES,
     MAPPING_COLUMNS,
@@ -23,16 +25,18 @@ from vinrich.defaults import (
     SAMPLE_SEED,
 )
 from vinrich.operators import keys as key_ops
-from vinrich.operators.cleaning import drop_columns
-from vinrich.operators.labeling import label, matched, reduce_mapping
+from vinrich.operators.cleaning import cleaned, drop_columns
+from vinrich.operators.labeling import label, matched, quoted, reduce_mapping
 from vinrich.operators.lookup import LOG_COLUMNS, run_lookup
+from vinrich.operators.lookup_runs import finish_runs, mapping_by_run
 from vinrich.operators.responses import mapping_from_log, pending_batches, request_status
 from vinrich.operators.sampling import keyed_sample
 from vinrich.sources import fs
-from vinrich.sources.landed_csv import read_landed_csv
+from vinrich.sources.landed_csv import landed_layouts, missing_columns, read_by_name, read_landed_csv
 from vinrich.sources.mapping_store import MappingStore
 from vinrich.sources.sinks import write_compacted, write_files
 from vinrich.sources.storage import footprint
+from vinrich.sources.versioned import VersionedTable
 from vinrich.workspace import new_folder
 
 
@@ -63,6 +67,31 @@ def convert_csv_to_parquet(spark: SparkSession, csv_path: str, parquet_path: str
     return Conversion(spark.read.parquet(parquet_path), footprint(spark, parquet_path))
 
 
+@dataclass
+class MixedConversion:
+    """The stored cleaned table, and the columns that each file lacked."""
+
+    table: DataFrame
+    missing: DataFrame
+
+
+def convert_mixed_headers(spark: SparkSession, csv_path: str, parquet_path: str, columns: Sequence[str] | None = None,
+                          max_files: int | None = MAX_CLEANED_FILES) -> MixedConversion:
+    """Convert landed CSV files of several senders into one cleaned table with ``source_file``.
+
+    Senders may order and spell columns as they like or leave some out. ``columns`` names those to keep
+    (by default all that any file has, without the administrative ones). The table replaces an older copy
+    at ``parquet_path``; the missing columns of each file are stored beside it, with the ending ``-missing``.
+    """
+    layouts = landed_layouts(spark, csv_path)
+    lines = drop_columns(read_by_name(spark, csv_path, layouts, columns, keep_source=True))
+    kept = [c for c in lines.columns if c != "source_file"]
+    write_compacted(lines.select("source_file", *map(quoted, kept)), parquet_path, max_files)
+    report = f"{parquet_path.rstrip('/')}-missing"
+    missing_columns(spark, layouts, kept).write.mode("overwrite").parquet(report)
+    return MixedConversion(spark.read.parquet(parquet_path), spark.read.parquet(report))
+
+
 def lookup_keys(facts: DataFrame, limit: int | None = None) -> DataFrame:
     """Distinct valid keys of ``facts``, capped to the first ``limit`` in md5 order if given."""
     keys = key_ops.valid_patterns(facts)
@@ -79,8 +108,9 @@ def build_mapping(facts: DataFrame, decoder, mapping_path: str, limit: int | Non
     ``log_path`` (a fresh scratch folder by default) and every later result derives from it. One
     ordered bucket gives ceil(keys / ``size``) requests whatever the session's settings; more
     ``buckets`` add one short batch each at most. The mapping keeps one row per key
-    (the greatest attribute tuple) and replaces ``mapping_path``; when no batch returned an item,
-    nothing is written and the old mapping stays.
+    (the greatest attribute tuple) and becomes the newest version in ``mapping_path``, which
+    :func:`current_mapping` opens. An older mapping stays in force until then, and when no batch returned
+    an item, nothing is written.
     """
     spark = facts.sparkSession
     wanted = keys if keys is not None else lookup_keys(facts, limit)
@@ -89,8 +119,7 @@ def build_mapping(facts: DataFrame, decoder, mapping_path: str, limit: int | Non
     mapping = mapping_from_log(log)
     if mapping.isEmpty():
         return LookupRun(log, request_status(log), None)
-    write_files(mapping, mapping_path, None)
-    return LookupRun(log, request_status(log), spark.read.parquet(mapping_path))
+    return LookupRun(log, request_status(log), MappingStore(spark, mapping_path).write(mapping))
 
 
 def empty_mapping(spark: SparkSession) -> DataFrame:
@@ -99,7 +128,13 @@ def empty_mapping(spark: SparkSession) -> DataFrame:
 
 
 def current_mapping(spark: SparkSession, mapping_path: str) -> DataFrame:
-    """The mapping stored at ``mapping_path``, or an empty one when none was stored."""
+    """The newest mapping stored at ``mapping_path``, or an empty one when none was stored.
+
+    A plain Parquet folder counts as the version before all others.
+    """
+    stored = MappingStore(spark, mapping_path).current()
+    if stored is not None:
+        return stored
     if fs.is_complete_dataset(spark, mapping_path):
         return spark.read.parquet(mapping_path)
     return empty_mapping(spark)
@@ -194,6 +229,86 @@ def retry_failed_batches(log: DataFrame, decoder, log_path: str, max_attempts: i
     return combined
 
 
+def resume_lookup_runs(batches: DataFrame, log: DataFrame, decoder, log_path: str, mappings: VersionedTable, resume_id: str,
+                       max_attempts: int = 1) -> DataFrame:
+    """Finish all stopped lookup runs and store the complete mapping of every run.
+
+    ``batches`` is what the runs planned and ``log`` what was sent of it. Only batches without an answer are
+    sent; new requests go to ``log_path``. A call that stopped goes on when repeated with the same ``resume_id``.
+    """
+    return mappings.write(mapping_by_run(batches, finish_runs(batches, log, decoder, log_path, resume_id, max_attempts)))
+
+
+def _looked_up(keys: DataFrame, decoder, log_path: str, run_id: str, size: int, max_attempts: int) -> DataFrame:
+    return mapping_from_log(run_lookup(key_ops.batch_payloads(keys, size), decoder, log_path, max_attempts, run_id=run_id))
+
+
+def refresh_labeled_export(store: MappingStore, export: VersionedTable, decoder, log_path: str, run_id: str,
+                           size: int = BATCH_SIZE, max_attempts: int = 1) -> DataFrame:
+    """Ask the decode service again for every stored key, and correct the mapping and the labeled export.
+
+    An answer replaces all four attributes, even with blanks; a key without one keeps its own. The corrected
+    export has ``changed``, true where an attribute differs from the export before. Both tables get a new version,
+    so the old ones stay in force until these are complete. A call that stopped is repeated with the same
+    ``run_id`` and sends no answered request again.
+    """
+    old = reduce_mapping(store.current())
+    fresh = _looked_up(old.select("vin_pattern"), decoder, log_path, run_id, size, max_attempts)
+    both = old.alias("old").join(fresh.select("vin_pattern", F.struct(*ATTRIBUTES).alias("fresh")), "vin_pattern", "left")
+    new = store.write(both.select("vin_pattern", F.coalesce("fresh", F.struct(*(F.col(f"old.{a}") for a in ATTRIBUTES))).alias("new")).select("vin_pattern", "new.*"))
+    lines = export.current().drop("changed")
+    was, now = F.struct(*ATTRIBUTES), F.coalesce("new", F.struct(*ATTRIBUTES))
+    corrected = lines.join(new.select("vin_pattern", was.alias("new")), "vin_pattern", "left").withColumns({"now": now, "changed": now != was})
+    kept = [quoted(c) for c in lines.columns if c not in ATTRIBUTES]
+    return export.write(corrected.select(*kept, "now.*", "changed"))
+
+
+def add_run(rows: DataFrame, table: str, run_id: str) -> DataFrame:
+    """Add ``rows`` to a table that grows by runs, unless this run has added its rows already."""
+    path = f"{table.rstrip('/')}/run={run_id}"
+    if not fs.is_complete_dataset(rows.sparkSession, path):
+        rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def read_runs(spark: SparkSession, table: str, without: str | None = None) -> DataFrame | None:
+    """All rows of a table that grows by runs, or those of all runs but one; None if there are none."""
+    runs = [f"{table.rstrip('/')}/{name}" for name in fs.list_children(spark, table) if name != f"run={without}"]
+    complete = [r for r in runs if fs.is_complete_dataset(spark, r)]
+    return spark.read.parquet(*complete) if complete else None
+
+
+def incremental_enrich(landed: DataFrame, base: str, store: MappingStore, decoder, run_id: str,
+                       size: int = BATCH_SIZE, max_attempts: int = 1) -> DataFrame:
+    """Bring cleaned table, mapping and labeled export up to date with newly ``landed`` lines.
+
+    Only keys that the mapping lacks are looked up, those of older lines too. The export gains the new lines
+    with a known key and the older ones whose key is answered only now; what it holds already is neither joined
+    nor written again. Returns the whole export with ``origin``: new, backfilled or kept.
+
+    Cleaned lines, export and answers lie under ``base`` (``cleaned``, ``export``, ``lookup_log``), with a folder
+    for each run. The mapping is stored last. So a run that stopped is repeated with the same ``run_id``: it sends
+    no answered request again and adds no line twice.
+    """
+    spark = landed.sparkSession
+    base = base.rstrip("/")
+    new = add_run(cleaned(landed), f"{base}/cleaned", run_id)
+    older = read_runs(spark, f"{base}/cleaned", without=run_id)
+    older = new.limit(0) if older is None else older
+    stored = store.current()
+    stored = empty_mapping(spark) if stored is None else reduce_mapping(stored)
+    keys = key_ops.valid_patterns(new.select("vin").union(older.select("vin")))
+    missing = keys.join(stored.select("vin_pattern"), "vin_pattern", "left_anti")
+    fresh = _looked_up(missing, decoder, f"{base}/lookup_log", run_id, size, max_attempts)
+    labeled = label(new, stored.unionByName(fresh)).withColumn("origin", F.lit("new"))
+    backfilled = label(older, fresh).withColumn("origin", F.lit("backfilled"))
+    added = add_run(matched(labeled.unionByName(backfilled)), f"{base}/export", run_id)
+    if not fresh.isEmpty():
+        store.write(stored.unionByName(fresh))
+    kept = read_runs(spark, f"{base}/export", without=run_id)
+    return added if kept is None else kept.withColumn("origin", F.lit("kept")).unionByName(added)
+
+
 def store_deduplicated_mapping(mapping: DataFrame, path: str) -> DataFrame:
     """Reduce the mapping to one row per key and store it, replacing ``path``."""
     write_files(reduce_mapping(mapping), path, None)

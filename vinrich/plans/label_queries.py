@@ -25,7 +25,7 @@ ORDER BY vin_pattern, displacement_l DESC, cylinders DESC, horsepower DESC, fuel
 """
 
 
-def _labeled_sql(mapping_sql: str, join: str = "LEFT JOIN") -> str:
+def labeled_sql(mapping_sql: str, join: str = "LEFT JOIN") -> str:
     cols = ", ".join(f"i.{c.strip()}" for c in CLEANED_COLUMNS.split(","))
     return f"""
 SELECT i.vin_pattern, {cols}, m.displacement_l, m.cylinders, m.horsepower, m.fuel_type
@@ -43,7 +43,7 @@ def label_left_join(spark: SparkSession, folder: str) -> DataFrame:
     return labeled(spark, folder)
 
 
-LABEL_LEFT_JOIN_SQL = _labeled_sql("SELECT * FROM engine_mapping")
+LABEL_LEFT_JOIN_SQL = labeled_sql("SELECT * FROM engine_mapping")
 
 
 def filter_matched(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +51,7 @@ def filter_matched(spark: SparkSession, folder: str) -> DataFrame:
     return labeling.matched(labeled(spark, folder))
 
 
-FILTER_MATCHED_SQL = _labeled_sql("SELECT * FROM engine_mapping", "JOIN")
+FILTER_MATCHED_SQL = labeled_sql("SELECT * FROM engine_mapping", "JOIN")
 
 
 def match_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +104,7 @@ def relabel_idempotent(spark: SparkSession, folder: str) -> DataFrame:
     return labeling.label(once, mapping)
 
 
-RELABEL_IDEMPOTENT_SQL = _labeled_sql(REDUCED_MAPPING_SQL)
+RELABEL_IDEMPOTENT_SQL = labeled_sql(REDUCED_MAPPING_SQL)
 
 
 def unmatched_patterns(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from vinrich.sources.tables import inspections, lookup_log
 from vinrich.workspace import new_folder
 
 # Requests with their outcome and parsed Results array, as DuckDB sees them.
-_PARSED_SQL = """
+PARSED_SQL = """
 parsed AS (
   SELECT *,
          CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS is_obj
@@ -50,7 +50,7 @@ log_mapping AS (
 
 
 def _with(sql: str) -> str:
-    return "WITH " + _PARSED_SQL + sql
+    return "WITH " + PARSED_SQL + sql
 
 
 def parse_results(spark: SparkSession, folder: str) -> DataFrame:
