@@ -21,6 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vinrich.llm.expressions import let
 from vinrich.llm.storage import stored
 
 ASSIGN = r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -44,6 +45,8 @@ RATE = 0.01
 LENGTHS = (24, 32, 48, 64)
 #: Deviations are counted on a grid of this width, up to this end.
 GRID, FAR = 0.05, 12.0
+#: Matches that are placed together; lists of spans grow by so many at once.
+TOGETHER = 256
 _SPANS = "array<struct<start:bigint,kind:int,end:bigint,value:string>>"
 
 
@@ -65,9 +68,15 @@ def matches(text: Column, pattern: str, kind: str, group: int = 0, least: int =
         span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), x.value.alias("value"))
         return F.struct(F.concat(s.spans, F.array(span)).alias("spans"), end.alias("end"))
 
-    begin = F.struct(none.alias("spans"), F.lit(0).cast("long").alias("end"))
-    spans = F.filter(F.aggregate(parts, begin, step, lambda s: s.spans), lambda s: F.length(s.value) >= least)
-    return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(none)
+    def place(s: Column, group: Column) -> Column:
+        done = F.aggregate(group, F.struct(none.alias("spans"), s.end.alias("end")), step)
+        return let(lambda d: F.struct(F.concat(s.spans, F.array(d.done.spans)).alias("spans"), d.done.end.alias("end")), done=done)
+
+    begin = F.struct(F.array().cast(f"array<{_SPANS}>").alias("spans"), F.lit(0).cast("long").alias("end"))
+    groups = lambda p: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(p.all), F.lit(1)), F.lit(TOGETHER)), lambda k: F.slice(p.all, k, F.lit(TOGETHER)))
+    placed = let(lambda p: F.flatten(F.aggregate(groups(p), begin, place, lambda s: s.spans)), all=parts)
+    return F.when(F.regexp_like(text, F.lit(pattern)), F.filter(placed, lambda s: F.length(s.value) >= least)).otherwise(none)
 
 
 def _sum(values: Column) -> Column:
@@ -86,39 +95,55 @@ def tail(deviation: Column) -> Column:
 
 
 def deviations(tokens: DataFrame) -> DataFrame:
-    """Add n (length) and deviation: that of the worst statistic of column ``value`` from a random token's."""
-    plain = tokens.withColumn("plain", F.translate("value", "-_", "+/"))
+    """Add n (length) and deviation: that of the worst statistic of column ``value`` from a random token's.
+
+    Each character is looked at once, whatever the length of the token.
+    """
+    plain = F.translate("value", "-_", "+/")
     alphabet = F.lit(ENCODINGS[-1][0])
     for letters, pattern in reversed(ENCODINGS[:-1]):
-        alphabet = F.when(F.regexp_like("plain", F.lit(f"^{pattern}$")), letters).otherwise(alphabet)
-    coded = plain.withColumn("alphabet", alphabet).select(
-        "*", F.length("plain").alias("n"), F.length("alphabet").alias("size"),
-        F.transform(F.sequence(F.lit(1), F.length("plain")), lambda k: F.instr("alphabet", F.substr("plain", k, F.lit(1))) - 1).alias("codes"))
-    n, size = F.col("n"), F.col("size")
-    counts = F.transform(F.sequence(F.lit(0), size - 1), lambda c: F.size(F.filter("codes", lambda x: x == c)))
-    letters = size / n * _sum(F.transform(counts, lambda c: (c * c).cast("double"))) - n
+        alphabet = F.when(F.regexp_like(plain, F.lit(f"^{pattern}$")), letters).otherwise(alphabet)
+
+    def add(s: Column, x: Column) -> Column:
+        changed = (s.last.isNotNull() & ((s.last * 2 >= s.size) != (x * 2 >= s.size))).cast("double")
+        return F.struct(
+            s.size.alias("size"), x.alias("last"), F.coalesce(s.first, x).alias("first"), (s.sum + x).alias("sum"), (s.squares + x * x).alias("squares"),
+            (s.products + F.coalesce(s.last, F.lit(0.0)) * x).alias("products"), (s.high + (x * 2 >= s.size).cast("double")).alias("high"),
+            (s.changes + changed).alias("changes"))
+
+    def totals(t: Column) -> Column:
+        nothing, none = F.lit(0.0), F.lit(None).cast("double")
+        begin = F.struct(
+            F.length(t.alphabet).cast("double").alias("size"), none.alias("last"), none.alias("first"),
+            *(nothing.alias(c) for c in ("sum", "squares", "products", "high", "changes")))
+        characters = F.regexp_extract_all(t.plain, F.lit("."), F.lit(0))
+        codes = F.transform(characters, lambda c: (F.instr(t.alphabet, c) - 1).cast("double"))
+        counts = F.transform(F.split(t.alphabet, "(?!^)"), lambda c: (F.length(t.plain) - F.length(F.replace(t.plain, c, F.lit("")))).cast("double"))
+        return F.struct(
+            t.plain.alias("plain"), t.alphabet.alias("alphabet"), F.aggregate(codes, begin, add).alias("s"),
+            _sum(F.transform(counts, lambda c: c * c)).alias("counts"))
+
+    coded = tokens.withColumn("t", let(totals, plain=plain, alphabet=alphabet)).select(*tokens.columns, "t.*").select("*", F.length("plain").alias("n"))
+    n, size, s = F.col("n").cast("double"), F.col("s.size"), F.col("s")
+    letters = size / n * F.col("counts") - n
     kinds, freedom = F.lit(0.0), F.lit(-1)
     for pattern in CLASSES:
         due = n * F.regexp_count("alphabet", F.lit(pattern)) / size
         seen = F.regexp_count("plain", F.lit(pattern))
         kinds = kinds + F.when(due > 0, (seen - due) * (seen - due) / due).otherwise(0.0)
         freedom = freedom + F.when(due > 0, 1).otherwise(0)
-    mean = _sum(F.transform("codes", lambda x: x.cast("double"))) / n
-    coded = coded.select(
-        "*", letters.alias("letters"), kinds.alias("kinds"), freedom.alias("freedom"),
-        F.transform("codes", lambda x: x * 2 >= size).alias("upper"), F.transform("codes", lambda x: x - mean).alias("off"))
-    high = F.size(F.filter("upper", lambda x: x)).cast("double")
-    low = n - high
-    changes = F.size(F.filter(F.sequence(F.lit(1), n - 1), lambda k: F.get("upper", k) != F.get("upper", k - 1)))
+    high, low = s.high, n - s.high
     product = 2 * high * low
-    runs = F.abs(changes - product / n) / F.sqrt(product * (product - n) / (n * n * (n - 1.0)))
-    spread = _sum(F.transform("off", lambda x: x * x))
-    serial = F.abs(_sum(F.transform(F.sequence(F.lit(1), n - 1), lambda k: F.get("off", k) * F.get("off", k - 1)))) / spread * F.sqrt(n)
+    runs = F.abs(s.changes - product / n) / F.sqrt(product * (product - n) / (n * n * (n - 1.0)))
+    mean = s["sum"] / n
+    spread = s.squares - mean * s["sum"]
+    neighbours = s.products - mean * (2 * s["sum"] - s["first"] - s["last"]) + (n - 1) * mean * mean
+    serial = F.abs(neighbours) / spread * F.sqrt(n)
     worst = F.greatest(
-        _chi_deviation(F.col("letters"), size - 1),
-        F.when(F.col("freedom") > 0, _chi_deviation(F.col("kinds"), F.greatest("freedom", F.lit(1)))).otherwise(0.0),
+        _chi_deviation(letters, size - 1),
+        F.when(freedom > 0, _chi_deviation(kinds, F.greatest(freedom, F.lit(1)))).otherwise(0.0),
         # One half of the alphabet, or one character, alone: as structured as can be.
-        F.when((high > 1) & (low > 1), runs).otherwise(FAR), F.when(spread > 0, serial).otherwise(FAR))
+        F.when((high > 1) & (low > 1), runs).otherwise(FAR), F.when(spread > 1e-9, serial).otherwise(FAR))
     return coded.select(*tokens.columns, "n", F.greatest(F.lit(0.0), F.least(worst, F.lit(FAR))).alias("deviation"))
 
 
