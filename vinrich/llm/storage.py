@@ -10,13 +10,24 @@ from pyspark.sql import functions as F
 from vinrich.workspace import new_folder, scratch_root
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` once to the shared folder and read it from there, which cuts its lineage."""
     path = new_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_alone(df: DataFrame, purpose: str) -> DataFrame:
+    """As :func:`stored`, and drop the shuffle files of ``df`` once it is written, which Spark would keep."""
+    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name, None)
+    conf.set(name, "true")
+    try:
+        return stored(df, purpose)
+    finally:
+        conf.unset(name) if before is None else conf.set(name, before)
+
+
 def numbered(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Add ``name``: the position of each row in ``order``, from 0 and without gaps.
 

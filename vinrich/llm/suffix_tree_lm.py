@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vinrich.llm import storage
+from vinrich.llm.storage import stored_alone as stored
 from vinrich.llm.words import mixed, slices, word_hashes
 
 _U64 = np.uint64
@@ -35,27 +35,13 @@ LEAST_GAIN = 50.0
 PRIOR = 5.0
 #: Runs whose values are shared with all workers, at most; the others are looked up by a join.
 SHARED = 1 << 18
-#: Bits of a key that choose its place in a bitmap.
-PLACE_BITS = 26
-#: Keys that a task gathers before it counts them.
-GATHERED = 1 << 21
+#: Bits of a key that choose its place in a bitmap, at least and at most. Beyond that it rules out less.
+PLACE_BITS = (20, 30)
+#: Keys that a task gathers before it counts them, and bytes of text whose keys are brought together in one group, about.
+GATHERED, GROUP_BYTES = 1 << 21, 1 << 23
 START, END = _U64(0x2545F4914F6CDD1D), _U64(0x5BD1E9955BD1E995)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """As in :mod:`vinrich.llm.storage`, and drop the shuffle files of ``df`` once it is written.
-
-    Each count of runs shuffles more than the texts themselves take, and Spark would keep them all.
-    """
-    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = conf.get(name, None)
-    conf.set(name, "true")
-    try:
-        return storage.stored(df, purpose)
-    finally:
-        conf.unset(name) if before is None else conf.set(name, before)
-
-
 def tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each slice: token hashes, and where each text's tokens begin.
 
@@ -83,28 +69,47 @@ def held_out() -> Column:
 
 
 def bitmap(table: DataFrame) -> np.ndarray:
-    """Bits that are set for each key of ``table``. Its size is fixed, so other keys may find theirs set too."""
-    place = F.shiftrightunsigned("key", 64 - PLACE_BITS)
+    """Bits that are set for each key of ``table``, some sixteen for one key; other keys may find theirs set too."""
+    bits = min(max(table.count().bit_length() + 4, PLACE_BITS[0]), PLACE_BITS[1])
+    place = F.shiftrightunsigned("key", 64 - bits)
     bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
     found = table.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    out = np.zeros(1 << (PLACE_BITS - 6), np.int64)
+    out = np.zeros(1 << (bits - 6), np.int64)
     out[found.column("at").to_numpy()] = found.column("bits").to_numpy()
     return out.view(_U64)
 
 
 def _maybe(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """False for keys that are surely not in the table of a bitmap."""
-    place = keys >> _U64(64 - PLACE_BITS)
+    place = keys >> _U64(64 - 6 - (len(bits).bit_length() - 1))
     return (bits[place >> _U64(6)] >> (place & _U64(63)) & _U64(1)).astype(bool)
 
 
-def _gathered(texts: DataFrame, draw: Callable, shape: Callable, schema: str) -> DataFrame:
-    """``shape`` of the columns that ``draw`` takes from the tokens of each slice, many slices at a time."""
+def _summed(keys: np.ndarray, n: np.ndarray, *others: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One row for each key: the sum of ``n``, and the other columns, which are the same for equal keys."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+    return keys[begins], np.add.reduceat(n[order], begins) if len(keys) else n, *(x[order[begins]] for x in others)
+
+
+def _gathered(texts: DataFrame, draw: Callable, schema: str, least: int = 1) -> DataFrame:
+    """What ``draw`` takes from the tokens of each slice (keys, n and other columns), with one row for each key.
+
+    Equal keys are summed within a task and then within groups of neighbouring keys, which travel as lists. Keys
+    with a sum below ``least`` are left out.
+    """
     names = [c.split()[0] for c in schema.split(", ")]
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    shift = _U64(64 - max(1, (size // GROUP_BYTES).bit_length()))
 
-    def batch_of(parts):
-        columns = shape(*map(np.concatenate, zip(*parts)))
-        return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names)
+    def lists_of(parts):
+        keys, *others = _summed(*map(np.concatenate, zip(*parts)))
+        group = keys >> shift
+        begins = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])) if len(keys) else np.zeros(0, np.int64)
+        ends = pa.array(np.append(begins, len(keys)), pa.int32())
+        columns = [pa.ListArray.from_arrays(ends, pa.array(np.ascontiguousarray(c).view(np.int64))) for c in (keys, *others)]
+        return pa.RecordBatch.from_arrays([pa.array(group[begins].view(np.int64)), *columns], ["group", *names])
 
     def run(batches):
         parts, size = [], 0
@@ -114,53 +119,52 @@ def _gathered(texts: DataFrame, draw: Callable, shape: Callable, schema: str) ->
                     parts.append(columns)
                     size += len(columns[0])
                 if size >= GATHERED:
-                    yield batch_of(parts)
+                    yield lists_of(parts)
                     parts, size = [], 0
         if parts:
-            yield batch_of(parts)
+            yield lists_of(parts)
 
-    return texts.mapInArrow(run, schema)
+    def together(parts):
+        keys, *others = _summed(*map(np.concatenate, zip(*parts)))
+        enough = others[0] >= least
+        return pa.RecordBatch.from_arrays([pa.array(c[enough].view(np.int64)) for c in (keys, *others)], names)
 
+    def join(batches):
+        parts, current = [], None
+        for batch in batches:
+            groups, lists = batch.column(0).to_pylist(), batch.columns[1:]
+            for k, group in enumerate(groups):
+                if parts and group != current:
+                    yield together(parts)
+                    parts = []
+                current = group
+                key, *others = (c[k].values.to_numpy() for c in lists)
+                parts.append((key.view(_U64), *others))
+        if parts:
+            yield together(parts)
 
-def _counted(texts: DataFrame, shortest: int, longest: int, shorter: DataFrame | None = None) -> DataFrame:
-    """Occurrences of all runs of these lengths.
+    lists = "group long, " + schema.replace(" long", " array<long>")
+    return texts.mapInArrow(run, lists).repartition("group").sortWithinPartitions("group").mapInArrow(join, schema)
 
-    ``shorter`` holds the frequent runs of one word less than ``shortest``. A run can't be frequent unless
-    all of those in it are, so most others aren't counted.
-    """
-    shared = None if shorter is None else texts.sparkSession.sparkContext.broadcast(bitmap(shorter))
-
-    def draw(hashes, begins):
-        for length, (keys, inside) in enumerate(runs(hashes, begins, longest), 1):
-            if length >= shortest:
-                likely = inside if length == 1 else inside & likely & np.concatenate([[False], likely[:-1]])
-                yield (keys[likely],)
-            elif length == shortest - 1:
-                likely = inside & _maybe(shared.value, keys)
 
-    counted = _gathered(texts, draw, lambda keys: np.unique(keys, return_counts=True), "key long, n long")
-    return counted.groupBy("key").agg(F.sum("n").alias("n"))
+def _counted(texts: DataFrame, length: int, shorter: DataFrame | None = None) -> DataFrame:
+    """Occurrences n of all runs of this length, with their context (all but the last word) and suffix (all but the first).
 
-
-def _linked(texts: DataFrame, frequent: DataFrame, longest: int) -> DataFrame:
-    """Frequent runs of two words or more with their length, their context (all but the last word) and their
-    suffix (all but the first)."""
-    shared = texts.sparkSession.sparkContext.broadcast(bitmap(frequent))
+    ``shorter`` holds the frequent runs of one word less. A run can't be frequent unless both of those in it
+    are, so most others aren't counted, and only those seen ``LEAST_COUNT`` times or more are returned.
+    """
+    if shorter is None:
+        every = lambda hashes, begins: [(hashes, np.ones(len(hashes), np.int64))]
+        return _gathered(texts, every, "key long, n long")
+    shared = texts.sparkSession.sparkContext.broadcast(bitmap(shorter))
 
     def draw(hashes, begins):
-        before = hashes
-        for length, (keys, inside) in enumerate(runs(hashes, begins, longest), 1):
-            if length > 1:
-                at = np.flatnonzero(inside & _maybe(shared.value, keys))
-                yield keys[at], np.full(len(at), length), before[at - 1], before[at]
-            before = keys
+        *_, (before, whole), (keys, inside) = runs(hashes, begins, length)
+        likely = whole & _maybe(shared.value, before)
+        at = np.flatnonzero(inside & likely & np.concatenate([[False], likely[:-1]]))
+        yield keys[at], np.ones(len(at), np.int64), before[at - 1].view(np.int64), before[at].view(np.int64)
 
-    def distinct(keys, *others):
-        keys, at = np.unique(keys, return_index=True)
-        return keys, *(x[at] for x in others)
-
-    links = _gathered(texts, draw, distinct, "key long, length long, context long, suffix long")
-    return links.groupBy("key").agg(*(F.min(c).alias(c) for c in ("length", "context", "suffix"))).join(frequent, "key")
+    return _gathered(texts, draw, "key long, n long, context long, suffix long", LEAST_COUNT)
 
 
 def _level(runs_of: DataFrame, odds: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -188,7 +192,7 @@ def fit(texts: DataFrame, depth: int = DEPTH) -> tuple[DataFrame, int, float]:
     what it adds to the score under word shares alone (base) and under the tree (value).
     """
     start = int(START.view(np.int64))
-    vocabulary = stored(_counted(texts, 1, 1), "vocabulary")
+    vocabulary = stored(_counted(texts, 1), "vocabulary")
     total, distinct = vocabulary.where(F.col("key") != start).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     unseen = float(np.log10(0.1 / (total + 0.1 * (distinct + 1))))
     often = F.col("n") >= LEAST_COUNT
@@ -196,17 +200,16 @@ def fit(texts: DataFrame, depth: int = DEPTH) -> tuple[DataFrame, int, float]:
     above = F.when(is_word, F.log10((F.col("n") + 0.1) / 0.1)).otherwise(0.0)
     parts = [vocabulary.select("key", "n", is_word.cast("long").alias("known"), above.alias("base"), above.alias("value"))]
     if depth and total:
-        pairs = stored(_counted(texts, 2, 2, vocabulary.where(often)).where(often), "pairs")
-        frequent = pairs
-        if depth > 1:
-            frequent = pairs.union(stored(_counted(texts, 3, depth + 1, pairs).where(often), "runs"))
-        sizes = vocabulary.union(frequent).select(F.col("key").alias("context"), F.col("n").alias("size"))
-        links = stored(_linked(texts, frequent, depth + 1).join(sizes, "context"), "links")
+        # One length after the other, as frequent runs consist of frequent ones.
+        levels = [vocabulary.where(often)]
+        for length in range(2, depth + 2):
+            levels.append(stored(_counted(texts, length, levels[-1]), "runs"))
         odds = vocabulary.select("key", (above + unseen).alias("odds"))
         added = lambda df, key, n, value: df.select(
             F.col(key).alias("key"), F.col(n).alias("n"), F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"), value.alias("value"))
         for length in range(2, depth + 2):
-            level, contexts = _level(links.where(F.col("length") == length), odds)
+            sizes = levels[length - 2].select(F.col("key").alias("context"), F.col("n").alias("size"))
+            level, contexts = _level(levels[length - 1].join(sizes, "context"), odds)
             parts.append(added(contexts, "context", "size", F.col("backoff")))
             parts.append(added(level.where("backoff is not null"), "key", "n", F.col("own") - F.col("lower") - F.col("backoff")))
             odds = level.select("key", F.when(F.col("backoff").isNull(), F.col("lower")).otherwise(F.col("own")).alias("odds"))
