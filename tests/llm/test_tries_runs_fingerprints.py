@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vinrich.llm import fingerprints, periodic_runs, prefix_trie
 
@@ -37,15 +38,14 @@ def plain_trie(convs):
 TURNS = "extra string, conv_id long, turn long, role string, text string, edge string"
 
 
-@pytest.mark.parametrize("shard_turns", [1 << 19, 40])
+@pytest.mark.parametrize("shard_turns", [1 << 19, 1000, 40])
 def test_trie_matches_plain_version(spark, monkeypatch, shard_turns):
     monkeypatch.setattr(prefix_trie, "SHARD_TURNS", shard_turns)
-    monkeypatch.setattr(prefix_trie, "LISTED", 3)
     # Made-up chats: few different turns, one opening and one whole chat that many share, a very long one.
     convs = {c: [(RANDOM.choice("ua"), RANDOM.choice(["", "hi", "née", "ok"])) for _ in range(RANDOM.randint(0, 5))] for c in range(-5, 60)}
     convs |= {c: [("u", "same"), ("a", "reply"), ("u", "bye")][: 2 + c % 2] for c in range(100, 160)}
     convs |= {200: [("u", str(k % 3)) for k in range(45)], 201: [("u", str(k % 3)) for k in range(30)]}
-    convs |= {202: convs[200], 203: convs[200][:16], 204: convs[200][:8]}
+    convs |= {202: convs[200], 203: convs[200][:16], 204: convs[200][:8]} | {c: [] for c in range(300, 300 + 4 * prefix_trie.LISTED)}
     rows = [("x", c, k, None if (r, t) == ("u", "") else r, t or None, "y") for c, turns in convs.items() for k, (r, t) in enumerate(turns)]
     rows.append((None, None, None, None, None, None))
     convs = {c: [("" if x == ("u", "") else x[0], x[1]) for x in turns] for c, turns in convs.items()}
@@ -104,7 +104,7 @@ def test_runs_match_plain_version(spark, tile):
     rows = [(k, t, "own") for k, t in enumerate(texts)] + [(None, texts[9], None), (9, texts[9], "own")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, runs string")
     found = periodic_runs.find_runs(docs, tile)
-    got = found.select("text", "runs", periodic_runs.collapsed("text", "runs").alias("rest")).collect()
+    got = found.select("text", "runs", "collapsed").collect()
     assert len(got) == len(rows)
     for text, runs, rest in got:
         words = (text or "").split()
@@ -130,14 +130,14 @@ def test_fingerprints_estimate_containment(spark):
     pairs = [
         (long, " ".join(long.split()[:3000])), (long, " ".join(long.split()[1000:1400])), (long, prose(3000)), (short, short.upper()),
         (short, " ".join(short.split()[:40]) + " " + prose(20)), ("a b", "A  b"), ("a b", "b a"), ("", None), ("", "a"), (long + " " + middle, middle)]
-    df = spark.createDataFrame(pairs, "a string, b string").select("a", "b", fingerprints.fingerprint("a").alias("x"), fingerprints.fingerprint("b").alias("y"))
-    got = {(r.a, r.b): (r.x, r.y, r.likeness) for r in df.select("*", fingerprints.likeness("x", "y").alias("likeness")).collect()}
-    for a, b in pairs:
-        x, y, near = got[a, b]
+    df = spark.createDataFrame(pairs, "a string, b string").select(
+        "a", "b", fingerprints.fingerprint("a").alias("x"), fingerprints.fingerprint("b").alias("y"),
+        fingerprints.fingerprint(F.concat_ws(" ", "a", "b")).alias("joined"))
+    near, both = fingerprints.likeness(F.col("x"), F.col("y")), fingerprints.merged(F.array("x", "y"))
+    for a, b, near, both, joined in df.select("a", "b", near, both, "joined").collect():
         one, two = shingles(a), shingles(b)
         want = len(one & two) / min(len(one), len(two)) if one and two else float(one == two)
-        assert abs(near - want) <= (0.15 if len(one | two) > 64 else 0), (len(one), len(two))
-        both = spark.createDataFrame([((a or "") + " " + (b or ""),)], "t string").select(fingerprints.fingerprint("t")).first()[0]
-        if len((a or "").split()) >= 5 <= len((b or "").split()):
+        assert abs(near - want) <= (0.15 if len(one | two) > fingerprints.LEAST else 0), (len(one), len(two))
+        if len(one) > 5 < len(two):
             # Joining two texts adds the four shingles across the seam and loses none.
-            assert set(fingerprints.unpacked(fingerprints.merged([x, y]))) >= {h for h in fingerprints.unpacked(both) if h in set(fingerprints.unpacked(x))}
+            assert len(set(joined.split(",")) ^ set(both.split(","))) <= 8

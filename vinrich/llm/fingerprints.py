@@ -2,60 +2,33 @@
 
 Whatever the lengths of two texts, the same shingles are retained in both, so the share of one text that
 another contains can be estimated even if one is much longer. Besides, the ``LEAST`` smallest hashes are
-always retained, which makes fingerprints of short texts exact. The fingerprint of several texts together
-is that of their joined hashes (:func:`merged`).
+always retained, which makes fingerprints of short texts exact. A fingerprint is the list of its hashes in
+order, in hexadecimal; that of several texts together (:func:`merged`) is made from theirs alone.
 """
 
 from __future__ import annotations
 
-import base64
-
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import StringType
 
+from vinrich.llm.expressions import let
 from vinrich.llm.words import slices, windows, word_hashes
 
 #: Words in a shingle.
 SHINGLE = 5
-#: Hashes below this bound are retained: one of eight.
-BOUND = np.uint64(1 << 61)
+#: Hashes of 48 bits below this bound are retained: one of eight.
+BOUND = 1 << 45
 #: Smallest hashes that are retained in any case.
 LEAST = 64
 
 
-def retained(hashes: np.ndarray) -> np.ndarray:
-    """The hashes that a fingerprint keeps, in order."""
-    hashes = np.unique(hashes)
-    return hashes[: max(LEAST, int(np.searchsorted(hashes, BOUND)))]
-
-
-def packed(hashes: np.ndarray) -> str:
-    return base64.b64encode(hashes.astype("<u8").tobytes()).decode()
-
-
-def unpacked(fingerprint: str | None) -> np.ndarray:
-    return np.frombuffer(base64.b64decode(fingerprint or ""), "<u8")
-
-
-def merged(fingerprints: list[str]) -> str:
-    """The fingerprint of all shingles that any of these texts has."""
-    return packed(retained(np.concatenate([unpacked(f) for f in fingerprints] or [np.zeros(0, np.uint64)])))
-
-
-def containment(a: np.ndarray, b: np.ndarray) -> float:
-    """The share of the smaller set of shingles that lies in the other, from retained hashes.
-
-    Two empty sets are alike. Where a short text has no hash that a long one would have retained, it is 0.
-    """
-    if not len(a) or not len(b):
-        return float(len(a) == len(b))
-    # Up to here both have retained all hashes; fewer than the least number are all there are.
-    complete = [np.uint64(2**64 - 1) if len(x) < LEAST else max(x[-1], BOUND - np.uint64(1)) for x in (a, b)]
-    a, b = (x[: np.searchsorted(x, min(complete), "right")] for x in (a, b))
-    fewer = min(len(a), len(b))
-    return len(np.intersect1d(a, b, assume_unique=True)) / fewer if fewer else 0.0
+def _packed(hashes: np.ndarray) -> str:
+    """What a fingerprint retains of these hashes."""
+    hashes = np.unique(hashes >> np.uint64(16))
+    return ",".join(map("{:012x}".format, hashes[: max(LEAST, int(np.searchsorted(hashes, np.uint64(BOUND))))].tolist()))
 
 
 @F.arrow_udf(StringType())
@@ -71,11 +44,37 @@ def fingerprint(texts: pa.Array) -> pa.Array:
         shingles = windows(words, SHINGLE)
         for begin, end in zip(begins[:-1].tolist(), begins[1:].tolist()):
             short = 0 < end - begin < SHINGLE
-            out.append(packed(retained(windows(words[begin:end], end - begin) if short else shingles[begin : max(end - SHINGLE + 1, begin)])))
+            out.append(_packed(windows(words[begin:end], end - begin) if short else shingles[begin : max(end - SHINGLE + 1, begin)]))
+    # Workers stay after a stage; they shouldn't keep its memory.
+    pa.default_memory_pool().release_unused()
     return pa.array(out, pa.string())
 
 
-@F.arrow_udf(DoubleType())
-def likeness(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Estimated share of the shorter text's shingles that the other text has, from 0 to 1."""
-    return pa.array([containment(unpacked(x), unpacked(y)) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.float64())
+def _hashes(fingerprint: Column) -> Column:
+    return F.array_remove(F.split(fingerprint, ","), "")
+
+
+def _retained(hashes: Column) -> Column:
+    """``hashes``, which are sorted and distinct, without those that a fingerprint leaves out."""
+    return F.filter(hashes, lambda h, i: (i < LEAST) | (h < f"{BOUND:012x}"))
+
+
+def merged(fingerprints: Column) -> Column:
+    """The fingerprint of several texts together, from an array of theirs."""
+    return F.array_join(_retained(F.array_sort(F.array_distinct(F.flatten(F.transform(fingerprints, _hashes))))), ",")
+
+
+def likeness(a: Column, b: Column) -> Column:
+    """Estimated share of the shorter text's shingles that the other text has, from 0 to 1.
+
+    Two empty fingerprints are alike. If a short text has no hash that a long one would have retained, it is 0.
+    """
+    # Up to here a fingerprint has all hashes; fewer than the least number are all there are.
+    complete = lambda x: F.when(F.size(x) < LEAST, "g").otherwise(F.greatest(F.element_at(x, -1), F.lit(f"{BOUND - 1:012x}")))
+
+    def share(s: Column) -> Column:
+        x, y = (F.filter(c, lambda h: h <= s.upto) for c in (s.x, s.y))
+        return F.coalesce(F.try_divide(F.size(F.array_intersect(x, y)), F.least(F.size(x), F.size(y))), F.lit(0.0))
+
+    bounded = lambda s: let(share, x=s.x, y=s.y, upto=F.least(complete(s.x), complete(s.y)))
+    return F.when((a == "") & (b == ""), 1.0).otherwise(let(bounded, x=_hashes(a), y=_hashes(b)))

@@ -16,9 +16,9 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from vinrich.llm.storage import stored
 from vinrich.llm.words import mixed, slices, word_hashes
@@ -117,50 +117,53 @@ def pieces(texts: pa.Array, tile: int) -> Iterator[np.ndarray]:
             yield np.stack([text + first, start - begins[text], end - begins[text], period])
 
 
-def _keys() -> list[Column]:
-    return [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash")]
+def _finder(tile: int):
+    piece = StructType([StructField(c, LongType()) for c in ("start", "end", "period")])
 
+    @F.arrow_udf(ArrayType(piece))
+    def find(texts: pa.Array) -> pa.Array:
+        found = np.concatenate([np.zeros((4, 0), np.int64), *pieces(texts, tile)], axis=1)
+        found = found[:, np.argsort(found[0], kind="stable")]
+        ends = np.searchsorted(found[0], np.arange(len(texts) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([*map(pa.array, found[1:])], piece.names))
 
-def find_runs(docs: DataFrame, tile: int = TILE) -> DataFrame:
-    """``docs`` (doc_id, text, others) with ``runs``: start (word number from 0), length and period, in this order.
-
-    Words are separated by spaces and the control characters 9 to 13. Texts without a run have an empty
-    list, null and empty ones too; repeated rows all stay, and an empty table gives an empty result. A column
-    runs that ``docs`` has already is replaced.
-    """
-    def solve(batches):
-        for batch in batches:
-            for text, *columns in pieces(batch.column(2), tile):
-                keys = [batch.column(k).take(pa.array(text)) for k in (0, 1)]
-                yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, columns)], ["id_hash", "text_hash", "start", "end", "period"])
-
-    found = docs.select(*_keys(), "text").mapInArrow(solve, "id_hash long, text_hash long, start long, end long, period long")
-    by_period = Window.partitionBy("id_hash", "text_hash", "period").orderBy("start", "end")
-    reached = F.max("end").over(by_period.rowsBetween(Window.unboundedPreceding, -1))
-    apart = F.coalesce(F.col("start") + F.col("period") > reached, F.lit(True)).cast("int")
-    stitched = found.withColumn("apart", apart).withColumn("run", F.sum("apart").over(by_period))
-    whole = stitched.groupBy("id_hash", "text_hash", "period", "run").agg(F.min("start").alias("start"), (F.max("end") - F.min("start")).alias("length"))
-    runs = whole.groupBy("id_hash", "text_hash").agg(F.sort_array(F.collect_list(F.struct("start", "length", "period"))).alias("runs"))
-    # A stored table has a known size, by which Spark chooses how to join it.
-    runs = stored(runs.withColumnRenamed("runs", "found"), "runs")
-    keyed = docs.select(F.struct("*").alias("row"), *_keys())
-    joined = keyed.join(runs, ["id_hash", "text_hash"], "left")
-    return joined.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "runs"), F.coalesce("found", F.array().cast(_RUNS)).alias("runs"))
+    return find
 
 
 @F.arrow_udf(StringType())
-def collapsed(texts: pa.Array, runs: pa.Array) -> pa.Array:
-    """The words of each text joined by one space, without those that any run repeats after its first period."""
+def _without_repeats(texts: pa.Array, runs: pa.Array) -> pa.Array:
     out = []
     ends = np.insert(np.cumsum(runs.value_lengths().to_numpy(zero_copy_only=False)), 0, 0)
     start, length, period = (runs.flatten().field(c).to_numpy() for c in ("start", "length", "period"))
-    for k, text in enumerate(texts.cast(pa.large_binary()).fill_null(b"")):
-        words = text.as_py().split()
-        if ends[k] < ends[k + 1]:
-            own = slice(ends[k], ends[k + 1])
-            change = np.zeros(len(words) + 1, np.int64)
-            np.add.at(change, start[own] + period[own], 1)
-            np.add.at(change, start[own] + length[own], -1)
-            words = compress(words, np.cumsum(change[:-1]) == 0)
-        out.append(b" ".join(words))
+    for k, text in enumerate(texts.cast(pa.large_binary())):
+        words, own = text.as_py().split(), slice(ends[k], ends[k + 1])
+        change = np.zeros(len(words) + 1, np.int64)
+        np.add.at(change, start[own] + period[own], 1)
+        np.add.at(change, start[own] + length[own], -1)
+        out.append(b" ".join(compress(words, np.cumsum(change[:-1]) == 0)))
     return pa.array(out, pa.binary()).cast(pa.string())
+
+
+def find_runs(docs: DataFrame, tile: int = TILE) -> DataFrame:
+    """``docs`` (with a column text) and two columns more, which replace those of the same names.
+
+    runs: start (word number from 0), length and period of each run, in this order. collapsed: the words
+    of the text joined by one space, without those that any run repeats after its first period.
+
+    Words are separated by spaces and the control characters 9 to 13. Texts without a run have an empty
+    list; null and empty ones collapse to an empty text. Repeated rows all stay, and an empty table gives an
+    empty result. Only texts with runs are moved between tasks.
+    """
+    others = [c for c in docs.columns if c not in ("runs", "collapsed")]
+    solved = docs.select(F.struct(*others).alias("row"), _finder(tile)("text").alias("pieces"))
+    some = stored(solved.where(F.size("pieces") > 0).withColumn("id", F.monotonically_increasing_id()), "pieces")
+    by_period = Window.partitionBy("id", "period").orderBy("start", "end")
+    reached = F.max("end").over(by_period.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("start") + F.col("period") > reached, F.lit(True)).cast("int")
+    stitched = some.select("id", F.inline("pieces")).withColumn("apart", apart).withColumn("run", F.sum("apart").over(by_period))
+    whole = stitched.groupBy("id", "period", "run").agg(F.min("start").alias("start"), (F.max("end") - F.min("start")).alias("length"))
+    runs = whole.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "length", "period"))).alias("runs"))
+    with_runs = some.join(runs, "id").select("row", "runs", _without_repeats("row.text", "runs").alias("collapsed"))
+    words = F.array_remove(F.split(F.coalesce("row.text", F.lit("")), r"[\x20\x09-\x0D]+"), "")
+    without = solved.where(F.size("pieces") == 0).select("row", F.array().cast(_RUNS).alias("runs"), F.array_join(words, " ").alias("collapsed"))
+    return with_runs.union(without).select(*(F.col("row")[c].alias(c) for c in others), "runs", "collapsed")
