@@ -24,10 +24,12 @@ from vinrich.plans import (
     landing_queries,
     profile_queries,
     response_queries,
+    run_queries,
     sizing_queries,
+    vehicle_queries,
 )
 
-REPORT_MODULES = (key_queries, label_queries, landing_queries, profile_queries, response_queries, sizing_queries)
+REPORT_MODULES = (key_queries, label_queries, landing_queries, profile_queries, response_queries, run_queries, sizing_queries, vehicle_queries)
 
 
 def reports() -> dict:
