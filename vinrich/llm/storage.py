@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vinrich.workspace import new_folder, scratch_root
@@ -28,6 +29,20 @@ def stored_alone(df: DataFrame, purpose: str) -> DataFrame:
         conf.unset(name) if before is None else conf.set(name, before)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function that stores tables as :func:`stored_alone` does, in a new folder that is removed at the end.
+
+    Store what depends on these tables elsewhere before that.
+    """
+    folder = new_folder(spark, "passing")
+    try:
+        yield lambda df, purpose: stored_alone(df, f"{folder.rsplit('/', 1)[1]}/{purpose}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def numbered(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Add ``name``: the position of each row in ``order``, from 0 and without gaps.
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vinrich.llm.storage import stored_alone as stored
+from vinrich.llm.storage import passing_tables, stored_alone as stored
 from vinrich.llm.words import mixed, slices, word_hashes
 
 _U64 = np.uint64
@@ -34,9 +34,11 @@ LEAST_GAIN = 50.0
 #: Pseudo-count of unseen words after a context.
 PRIOR = 5.0
 #: Runs whose values are shared with all workers, at most; the others are looked up by a join.
-SHARED = 1 << 18
-#: Bits of a key that choose its place in a bitmap, at least and at most. Beyond that it rules out less.
+SHARED = 1 << 20
+#: Bits of a bitmap, at least and at most, as powers of two. Beyond that it rules out less.
 PLACE_BITS = (20, 30)
+#: Where the numbers of the bits that a key sets there begin in the key.
+KEY_BITS = (0, 6, 12)
 #: Keys that a task gathers before it counts them, and bytes of text whose keys are brought together in one group, about.
 GATHERED, GROUP_BYTES = 1 << 21, 1 << 23
 START, END = _U64(0x2545F4914F6CDD1D), _U64(0x5BD1E9955BD1E995)
@@ -69,11 +71,13 @@ def held_out() -> Column:
 
 
 def bitmap(table: DataFrame) -> np.ndarray:
-    """Bits that are set for each key of ``table``, some sixteen for one key; other keys may find theirs set too."""
+    """Words of 64 bits, one chosen by each key of ``table``, in which the key sets three bits.
+
+    There are some sixteen bits or more for one key. Few other keys find all of theirs set.
+    """
     bits = min(max(table.count().bit_length() + 4, PLACE_BITS[0]), PLACE_BITS[1])
-    place = F.shiftrightunsigned("key", 64 - bits)
-    bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
-    found = table.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    own = F.expr(" | ".join(f"shiftleft(1L, cast(shiftright(key, {k}) & 63 as int))" for k in KEY_BITS))
+    found = table.groupBy(F.shiftrightunsigned("key", 64 + 6 - bits).alias("at")).agg(F.bit_or(own).alias("bits")).toArrow()
     out = np.zeros(1 << (bits - 6), np.int64)
     out[found.column("at").to_numpy()] = found.column("bits").to_numpy()
     return out.view(_U64)
@@ -81,8 +85,8 @@ def bitmap(table: DataFrame) -> np.ndarray:
 
 def _maybe(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """False for keys that are surely not in the table of a bitmap."""
-    place = keys >> _U64(64 - 6 - (len(bits).bit_length() - 1))
-    return (bits[place >> _U64(6)] >> (place & _U64(63)) & _U64(1)).astype(bool)
+    own = reduce(np.bitwise_or, (_U64(1) << (keys >> _U64(k) & _U64(63)) for k in KEY_BITS))
+    return bits[keys >> _U64(64 + 1 - len(bits).bit_length())] & own == own
 
 
 def _summed(keys: np.ndarray, n: np.ndarray, *others: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -167,10 +171,10 @@ def _counted(texts: DataFrame, length: int, shorter: DataFrame | None = None) ->
     return _gathered(texts, draw, "key long, n long, context long, suffix long", LEAST_COUNT)
 
 
-def _level(runs_of: DataFrame, odds: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _level(runs_of: DataFrame, odds: DataFrame, stored: Callable) -> tuple[DataFrame, DataFrame]:
     """Runs of one length with their odds, and the contexts that stay.
 
-    ``odds`` has the log10 odds of the last word of each run that is one word shorter.
+    ``odds`` has the log10 odds of the last word of each run that is one word shorter; ``stored`` stores a table.
     """
     p = F.col("n") / (F.col("size") + PRIOR)
     lower = odds.select(F.col("key").alias("suffix"), F.col("odds").alias("lower"))
@@ -191,6 +195,13 @@ def fit(texts: DataFrame, depth: int = DEPTH) -> tuple[DataFrame, int, float]:
     The tree is a stored table: the key of each run, its occurrences n, whether it is a known word (1 or 0), and
     what it adds to the score under word shares alone (base) and under the tree (value).
     """
+    with passing_tables(texts.sparkSession) as passing:
+        tree, total, unseen = _tree(texts, depth, passing)
+        return stored(tree, "tree"), total, unseen
+
+
+def _tree(texts: DataFrame, depth: int, stored: Callable) -> tuple[DataFrame, int, float]:
+    """As :func:`fit`, from tables that ``stored`` stores."""
     start = int(START.view(np.int64))
     vocabulary = stored(_counted(texts, 1), "vocabulary")
     total, distinct = vocabulary.where(F.col("key") != start).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -209,18 +220,21 @@ def fit(texts: DataFrame, depth: int = DEPTH) -> tuple[DataFrame, int, float]:
             F.col(key).alias("key"), F.col(n).alias("n"), F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"), value.alias("value"))
         for length in range(2, depth + 2):
             sizes = levels[length - 2].select(F.col("key").alias("context"), F.col("n").alias("size"))
-            level, contexts = _level(levels[length - 1].join(sizes, "context"), odds)
+            level, contexts = _level(levels[length - 1].join(sizes, "context"), odds, stored)
             parts.append(added(contexts, "context", "size", F.col("backoff")))
             parts.append(added(level.where("backoff is not null"), "key", "n", F.col("own") - F.col("lower") - F.col("backoff")))
             odds = level.select("key", F.when(F.col("backoff").isNull(), F.col("lower")).otherwise(F.col("own")).alias("odds"))
             odds = stored(odds, "odds") if length <= depth else odds
     tree = reduce(DataFrame.union, parts).groupBy("key").agg(
         F.max("n").alias("n"), *(F.sum(c).alias(c) for c in ("known", "base", "value")))
-    return stored(tree, "tree"), total, unseen
+    return tree, total, unseen
 
 
 def _most_frequent(tree: DataFrame) -> tuple[np.ndarray, ...]:
-    """Keys in order, known, base and value of the most frequent runs: ``SHARED`` at most."""
+    """The most frequent runs, ``SHARED`` at most: which of them is in each slot, and their keys, known, base and value.
+
+    The first bits of a key choose its slot, which the most frequent of its runs takes.
+    """
     step = F.floor(F.log2("n") * 8)
     least, size = float("inf"), 0
     # One row for each eighth of a doubling reaches the driver.
@@ -229,11 +243,17 @@ def _most_frequent(tree: DataFrame) -> tuple[np.ndarray, ...]:
         if size > SHARED:
             break
         least = at
-    table = tree.where(step >= F.lit(least)).select("key", "known", "base", "value").toArrow()
-    keys, *others = (table.column(c).to_numpy() for c in table.column_names)
-    keys = keys.view(_U64)
-    order = np.argsort(keys)
-    return keys[order], *(x[order] for x in others)
+    table = tree.where(step >= F.lit(least)).select("n", "key", "known", "base", "value").toArrow()
+    n, keys, *others = (table.column(c).to_numpy() for c in table.column_names)
+    order = np.argsort(n, kind="stable")
+    keys = keys.view(_U64)[order]
+    slots = np.zeros(4 << len(keys).bit_length(), np.int32)
+    slots[_slot(slots, keys)] = np.arange(len(keys))
+    return slots, keys, *(x[order] for x in others)
+
+
+def _slot(slots: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return keys >> _U64(64 + 1 - len(slots).bit_length())
 
 
 def score(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
@@ -250,7 +270,7 @@ def score(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
 
     @F.arrow_udf("struct<n_tokens:long,known:long,base:double,value:double,others:array<long>>")
     def run(texts: pa.Array) -> pa.Array:
-        (table, *columns), bits = shared.value
+        (slots, table, *columns), bits = shared.value
         parts = []
         for hashes, begins in tokens(texts):
             n = len(begins) - 1
@@ -258,7 +278,7 @@ def score(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
             found = [(keys[at], owner[at]) for keys, inside in runs(hashes, begins, depth + 1)
                      if len(at := np.flatnonzero(inside & _maybe(bits, keys)))]
             keys, owner = map(np.concatenate, zip((hashes[:0], owner[:0]), *found))
-            at = np.minimum(np.searchsorted(table, keys), max(len(table) - 1, 0))
+            at = slots[_slot(slots, keys)]
             here = table[at] == keys if len(table) else np.zeros(len(keys), bool)
             sums = [np.bincount(owner[here], c[at[here]], n) for c in columns]
             # The rest goes by text, to be looked up by a join.
