@@ -81,7 +81,7 @@ def log_ratios(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Buckets whose counts may differ by chance are left out, so that rare words don't speak against a document.
     """
     chosen = labels.where("trusted").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED)
-    flagged = docs.join(F.broadcast(chosen.withColumn("trusted", F.lit(1))), "doc_id", "left")
+    flagged = docs.select("doc_id", "text").join(F.broadcast(chosen.withColumn("trusted", F.lit(1))), "doc_id", "left")
     pairs = flagged.select("trusted", words(F.col("text")).alias("w")).select("trusted", F.explode(_ngrams("w")).alias("p"))
     counts = stored(pairs.select("trusted", F.explode(F.array(*_buckets("p"))).alias("bucket")).groupBy("bucket").agg(
         F.count("*").alias("n"), F.count("trusted").alias("n_trusted")), "buckets")
