@@ -294,7 +294,8 @@ def score(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
         "doc_id", held_out().alias("held_out"), F.monotonically_increasing_id().alias("row"), run(F.col("text")).alias("s"),
     ).select("doc_id", "held_out", "row", "s.*"), "scores")
     names = ("known", "base", "value")
-    looked_up = first.select("row", F.explode("others").alias("key")).join(tree, "key")
+    # Keys of the tree are distinct and evenly spread, so hashing them saves sorting all lookups.
+    looked_up = first.select("row", F.explode("others").alias("key")).join(tree.hint("shuffle_hash"), "key")
     more = looked_up.groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in names))
     known, base, value = (F.col(c) + F.coalesce(f"more_{c}", F.lit(0)) for c in names)
     least = F.col("n_tokens") * unseen
