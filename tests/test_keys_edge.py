@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from vinrich.functions.keys import is_valid_key, lookup_token, vin_pattern
 from vinrich.operators import keys as key_ops
-from vinrich.operators.ordering import global_row_number
+from vinrich.operators import ordering
+from vinrich.operators.ordering import first_n_ranked, global_row_number
 
 # Made-up VINs for the test, including malformed ones.
 EDGE = [
@@ -112,3 +113,14 @@ def test_key_uses_simple_case_mapping(spark):
     got = [r.k for r in spark.createDataFrame(rows, "vin string").select(vin_pattern("vin").alias("k")).collect()]
     assert got == ["ßBCDEFGHJ", "ﬁBCDEFGHJ", "ᾈBCDEFGHJ", "IBCDEFGHΟ"]
     assert all(len(k) == 9 for k in got)
+
+
+def test_first_rows_are_the_same_either_way(spark, monkeypatch):
+    df = spark.createDataFrame([((k * 37) % 101, str(k)) for k in range(101)], "k int, v string").repartition(7)
+    order = [F.col("k").desc()]
+    few = first_n_ranked(df, order, 5)
+    monkeypatch.setattr(ordering, "TOP_ROWS", 4)
+    many = first_n_ranked(df, order, 5)
+    assert few.schema["rank"].dataType == many.schema["rank"].dataType
+    assert [(r.k, r.rank) for r in few.orderBy("rank").collect()] == [(r.k, r.rank) for r in many.orderBy("rank").collect()] == [(100 - i, i + 1) for i in range(5)]
+    assert first_n_ranked(df, order, None).count() == 101

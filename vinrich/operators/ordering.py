@@ -37,7 +37,16 @@ def global_row_number(
     return placed.join(F.broadcast(offsets), "__part").withColumn(name, position).drop("__id", "__part", "__offset")
 
 
+#: Rows that one task may put in order after every task has chosen its first ones.
+TOP_ROWS = 100_000
+
+
 def first_n_ranked(df: DataFrame, order: Sequence[Column], n: int | None, name: str = "rank") -> DataFrame:
-    """The first ``n`` rows in ``order`` with their 1-based position (all rows when n is None/0)."""
+    """The first ``n`` rows in ``order`` with their 1-based position (all rows when n is None/0).
+
+    Up to ``TOP_ROWS``, each task passes on only its own first ``n``, so the rest is never sorted as a whole.
+    """
+    if n and n <= TOP_ROWS:
+        return df.orderBy(*order).limit(n).withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
     ranked = global_row_number(df, order, name)
     return ranked.where(F.col(name) <= n) if n else ranked
