@@ -45,17 +45,17 @@ def _items(log: DataFrame, extra: list[str], parse=R.parse_body) -> DataFrame:
     return exploded.where(R.is_object(F.col("item")))
 
 
-def result_items(log: DataFrame, fields: dict[str, str] = RESPONSE_FIELDS) -> DataFrame:
+def result_items(log: DataFrame, fields: dict[str, str] = RESPONSE_FIELDS,
+                 keep: tuple[str, ...] = ("request_id", "batch_id")) -> DataFrame:
     """One row per object element of a parseable Results array, fields as text or null.
 
     ``fields`` maps the mapping's attribute names to the service's field names; the echoed
-    ``VIN`` is always read.
+    ``VIN`` is always read. ``keep`` names the columns of the request to keep.
     """
-    items = _items(log, ["request_id", "batch_id"], R.parse_body_as_text)
+    items = _items(log, list(keep), R.parse_body_as_text)
     names = ("VIN",) + tuple(fields.values())
     return items.select(
-        "request_id",
-        "batch_id",
+        *keep,
         F.col("item_pos").cast("int").alias("item_pos"),
         *[R.field(F.col("item"), f).alias(f) for f in names],
     )

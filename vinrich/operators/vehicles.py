@@ -1,4 +1,4 @@
-"""The history of single vehicles: repairs after failures, odometers that run back, and a register.
+"""The history of single vehicles: repairs after failures, odometers that run back, distances driven, and a register.
 
 A vehicle is a VIN of 17 ASCII letters or digits, whatever their case. Inspections without one, without a
 valid date, or dated after they landed are left out. Lines that arrived several times count once.
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vinrich.defaults import ATTRIBUTES
 from vinrich.functions.keys import vin_pattern
-from vinrich.functions.time import parse_inspection_date
+from vinrich.functions.time import parse_inspection_date, utc_month
 from vinrich.operators.labeling import reduce_mapping
 
 _DAY = 86_400_000_000  # microseconds
@@ -44,13 +44,18 @@ def greatest_before(rows: DataFrame, place: Column, value: Column, name: str) ->
     return joined.select(*rows.columns, found.alias(name))
 
 
+def odometer_readings(raw: DataFrame) -> DataFrame:
+    """Vehicle inspections with a reading of one to nine digits above 0, as ``odometer``."""
+    reading = F.when(F.col("odometer_reading").rlike(r"^[0-9]{1,9}\z"), F.col("odometer_reading").cast("bigint"))
+    return vehicle_inspections(raw).withColumn("odometer", reading).where("odometer > 0")
+
+
 def odometer_rollbacks(raw: DataFrame) -> DataFrame:
     """Readings below the highest one that the vehicle showed at any earlier time.
 
-    Readings of one to nine digits above 0 count. Of the highest earlier readings, the first is named.
+    Of the highest earlier readings, the first is named.
     """
-    reading = F.when(F.col("odometer_reading").rlike(r"^[0-9]{1,9}\z"), F.col("odometer_reading").cast("bigint"))
-    rows = vehicle_inspections(raw).select("vin", "record_number", "inspected_at", reading.alias("odometer")).where("odometer > 0").distinct()
+    rows = odometer_readings(raw).select("vin", "record_number", "inspected_at", "odometer").distinct()
     at = F.unix_micros("inspected_at")
     highest = greatest_before(rows, at, F.struct(F.col("odometer").alias("reading"), (-at).alias("at")), "highest")
     return highest.where(F.col("odometer") < F.col("highest.reading")).select(
@@ -70,6 +75,27 @@ def repairs_after_failure(raw: DataFrame) -> DataFrame:
         F.floor((-F.col("next") - F.unix_micros("inspected_at")) / F.lit(_DAY)).cast("bigint").alias("days_to_pass"))
 
 
+def monthly_mileage(raw: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Distance that vehicles of each fuel type drove in each UTC month, and how many vehicles that were.
+
+    The difference between a reading and the vehicle's next one is spread evenly over the time between
+    them. Of readings at one time the highest counts. Where the next reading is lower, nothing is counted.
+    """
+    readings = odometer_readings(raw).groupBy("vin", "inspected_at").agg(F.max("odometer").alias("odometer"))
+    ahead = -F.unix_micros("inspected_at")
+    # Looking ahead, the next reading is the one at the greatest of the negated later times.
+    following = greatest_before(readings, ahead, F.struct(ahead.alias("ahead"), F.col("odometer").alias("reading")), "next")
+    driven = following.where(F.col("next.reading") >= F.col("odometer")).select(
+        "vin", F.unix_micros("inspected_at").alias("start"), (-F.col("next.ahead")).alias("end"), (F.col("next.reading") - F.col("odometer")).alias("distance"))
+    months = F.sequence(*[utc_month(F.timestamp_micros(t)) for t in (F.col("start"), F.col("end") - 1)], F.make_ym_interval(F.lit(0), F.lit(1)))
+    parts = driven.withColumn("month", F.explode(months))
+    begin, end = [F.unix_date(d) * F.lit(_DAY) for d in (F.col("month"), F.add_months("month", 1))]
+    share = (F.least("end", end) - F.greatest("start", begin)) / (F.col("end") - F.col("start"))
+    per_vehicle = parts.groupBy("vin", "month").agg(F.sum(F.col("distance") * share).alias("distance")).withColumn("vin_pattern", vin_pattern("vin"))
+    return per_vehicle.join(reduce_mapping(mapping), "vin_pattern", "left").groupBy("month", "fuel_type").agg(
+        F.count("*").alias("n_vehicles"), F.sum("distance").alias("distance"))
+
+
 def vehicle_register(raw: DataFrame, mapping: DataFrame) -> DataFrame:
     """One row for each vehicle: its latest result, counts over its history, and its engine specifications.
 

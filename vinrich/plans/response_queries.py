@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinrich.defaults import ATTRIBUTES
-from vinrich.operators import responses
+from vinrich.operators import history, responses
 from vinrich.operators.cleaning import cleaned
 from vinrich.operators.labeling import label, matched
 from vinrich.plans.key_queries import KEY_SQL
 from vinrich.sources.tables import inspections, lookup_log
+from vinrich.sources.versioned import VersionedTable
 from vinrich.workspace import new_folder
 
 # Requests with their outcome and parsed Results array, as DuckDB sees them.
@@ -205,3 +206,21 @@ CONFLICTING_ANSWERS_SQL = _with(
 FROM answered GROUP BY 1 HAVING n_tuples > 1"""
 )
 
+
+
+def mapping_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each key's specifications, stored as a table and read back."""
+    table = VersionedTable(spark, new_folder(spark, "mapping-history"))
+    return table.write(history.mapping_history(lookup_log(spark, folder)))
+
+
+_ANSWER = ", ".join(f"'{a}': {a}" for a in ATTRIBUTES)
+MAPPING_HISTORY_SQL = _with(f""",
+best AS (SELECT request_id, vin_pattern, max({{{_ANSWER}}}) AS answer FROM answered GROUP BY ALL),
+marked AS (SELECT best.*, sent_at, answer IS DISTINCT FROM lag(answer) OVER k AS begins FROM best JOIN lookup_log USING (request_id)
+           WINDOW k AS (PARTITION BY vin_pattern ORDER BY sent_at, request_id)),
+numbered AS (SELECT *, sum(CAST(begins AS INTEGER)) OVER (PARTITION BY vin_pattern ORDER BY sent_at, request_id) AS version FROM marked),
+versions AS (SELECT vin_pattern, version, any_value(answer) AS answer, min(sent_at) AS valid_from, count(*) AS n_answers FROM numbered GROUP BY ALL)
+SELECT vin_pattern, CAST(version AS BIGINT) AS version, {', '.join(f"answer.{a}" for a in ATTRIBUTES)}, valid_from,
+       lead(valid_from) OVER (PARTITION BY vin_pattern ORDER BY version) AS valid_to, n_answers FROM versions
+""")
