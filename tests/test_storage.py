@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vinrich.operators.cleaning import columns_to_drop, drop_columns
 from vinrich.plans import flows
-from vinrich.sources.landed_csv import read_landed_csv
+from vinrich.sources.landed_csv import landed_layouts, read_by_name, read_landed_csv
 from vinrich.sources.loading import load_by_stage, load_with_fallback
 from vinrich.sources.mapping_store import MappingStore
 from vinrich.sources.sinks import OverwriteOwnInputError, write_compacted, write_files
@@ -163,3 +163,13 @@ def test_loaders_fall_back_and_honour_stage(spark, tmp_path):
     assert auto.select("stage").distinct().collect()[0].stage == "cleaned"
     raw = load_by_stage(spark, "raw_sample", folder, cleaned, key="record_number")
     assert raw.where(F.col("stage") == "raw_sample").count() == sampled.count()
+
+
+def test_only_the_files_of_given_layouts_are_opened(spark, tmp_path):
+    # Made-up names: as a pattern the first would match the second.
+    folder = _csv(tmp_path, "id\n1\n", "day [12] 5%+.csv")
+    wanted = landed_layouts(spark, folder)
+    _csv(tmp_path, "id\n2\n", "day 1 5%+.csv")
+    lines = read_by_name(spark, folder, wanted, keep_source=True, all_files=False)
+    assert len(lines.inputFiles()) == 1
+    assert [tuple(r) for r in lines.collect()] == [("1", "day [12] 5%+.csv")]
