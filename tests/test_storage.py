@@ -122,6 +122,22 @@ def test_single_file_export_and_empty_input(spark, tmp_path):
     assert spark.read.parquet(empty).count() == 0
 
 
+def test_compacting_merges_files_and_leaves_rows_together(spark, tmp_path):
+    out = str(tmp_path / "compacted")
+    write_compacted(spark.range(0, 1000, 1, 20).withColumn("part", F.spark_partition_id()), out, 3)
+    rows = spark.read.parquet(out).select("id", "part", F.col("_metadata.file_name").alias("file"))
+    assert sorted(r.id for r in rows.collect()) == list(range(1000))
+    assert 1 <= rows.select("file").distinct().count() <= 3
+    assert rows.select("part", "file").distinct().count() == 20
+    workspace = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    assert not [f for f in os.listdir(workspace) if f.startswith("to-merge")]
+
+
+def test_compacting_an_empty_table_keeps_its_columns(spark, tmp_path):
+    write_compacted(spark.range(0), str(tmp_path / "empty"))
+    assert spark.read.parquet(str(tmp_path / "empty")).columns == ["id"]
+
+
 def test_footprint_counts_empty_files_and_any_depth(spark, tmp_path):
     (tmp_path / "d" / "_staged" / "x").mkdir(parents=True)
     (tmp_path / "d" / "_staged" / "x" / "a.bin").write_bytes(b"123")

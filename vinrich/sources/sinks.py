@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from vinrich.defaults import EXPORT_FILES, MAX_CLEANED_FILES
 from vinrich.sources import fs
+from vinrich.workspace import passing_folder
 
 
 class OverwriteOwnInputError(ValueError):
@@ -36,10 +37,18 @@ def guard_target(df: DataFrame, path: str) -> None:
 def write_compacted(df: DataFrame, path: str, max_files: int | None = MAX_CLEANED_FILES) -> str:
     """Overwrite ``path`` with ``df`` in at most ``max_files`` part files.
 
+    Every task first stores its own rows, and the stored files are then merged. So the rows aren't shuffled,
+    lines that belong together stay together, and the merging tasks read compressed columns only.
     ``max_files=None`` keeps one file per task, the right choice for large inputs, where file size
     is bounded by ``spark.sql.files.maxPartitionBytes`` and ``spark.sql.files.maxRecordsPerFile``.
     """
-    return write_files(df, path, max_files)
+    if max_files is None:
+        return write_files(df, path, None)
+    guard_target(df, path)
+    with passing_folder(df.sparkSession, "to-merge") as parts:
+        df.write.parquet(parts, compression="zstd")
+        df.sparkSession.read.schema(df.schema).parquet(parts).coalesce(max_files).write.mode("overwrite").parquet(path)
+    return path
 
 
 def write_files(df: DataFrame, path: str, num_files: int | None = EXPORT_FILES) -> str:
